@@ -345,14 +345,22 @@ LEADERBOARD_SCHEMA = (
 
 
 def leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All effect models scored on test, one row each in fitting order.
+    """All effect models fitted on the fixed train fold and scored on test."""
+    train, test, _ = inputs.folds(spark, source_dir, attributes=True)
+    return leaderboard_of(spark, train, test)
+
+
+def leaderboard_of(spark: SparkSession, train: DataFrame, test: DataFrame) -> DataFrame:
+    """All effect models scored on ``test``, one row each in fitting order.
+
+    Both inputs carry ``user_id, movie_id, rating, year_diff, year_released,
+    tagset``.
 
     The eight unregularized models share one pass over the test rows: every
     single-key bias table is joined once and each model's squared error is a
     column of one aggregate. Each regularized model contributes the best row
     of its penalty curve. Only these 13 score rows reach the driver.
     """
-    train, test, _ = inputs.folds(spark, source_dir, attributes=True)
     mu = training_mean(train)
     single = {k: AdditiveEffects([k], mu=mu).fit(train).table(k) for k in (MOVIE, USER, AGE, RELEASE, GENRE)}
     scored = test.crossJoin(mu)
