@@ -189,3 +189,10 @@ w AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
                                    ORDER BY ts DESC, pri DESC, ra DESC, sf DESC, ln DESC, rating DESC) AS rn FROM u)
 SELECT user_id, movie_id, rating, ts FROM w WHERE rn = 1"""
 )
+
+# Count and mean rating per movie over the valid delivered lines.
+MOVIE_RATING_TOTALS_SQL = (
+    "WITH "
+    + _RATING_LINES_CTE
+    + "\nSELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM ok GROUP BY movie_id"
+)
