@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +50,17 @@ def train_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def output_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{warehouse(spark, source_dir)}/{name}"
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` (memory, spilling to disk) while a multi-pass job reads it.
+
+    Only for jobs that materialize their result before returning; the rows
+    are released afterwards.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ratinglab.functions import FOLD_TEST, FOLD_VALIDATION
 from ratinglab.operators.effects import (
     AdditiveEffects,
-    attach,
+    best_of,
     best_penalty,
+    grid_scores,
     penalty_curve,
     score,
     training_mean,
@@ -199,10 +200,8 @@ def _store_curve(spark: SparkSession, source_dir: str, name: str, curve: DataFra
 
 def tune_movie_user_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared penalty for sequential movie then user biases; refit and store at the best one."""
-    curve = _store_curve(
-        spark, source_dir, "movie_user", _curve(spark, source_dir, [MOVIE, USER]), "reg_movie_user"
-    )
-    train, _, _ = inputs.folds(spark, source_dir)
+    train, test, _ = inputs.folds(spark, source_dir)
+    curve = _store_curve(spark, source_dir, "movie_user", penalty_curve(train, test, [MOVIE, USER]), "reg_movie_user")
     model = AdditiveEffects([MOVIE, USER], penalty=best_penalty(curve)).fit(train)
     model.save(inputs.output_dir(spark, source_dir, "models/reg_movie_user"))
     return curve
@@ -210,13 +209,8 @@ def tune_movie_user_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tune_movie_user_genre_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared penalty for sequential movie, user and genre-set biases."""
-    return _store_curve(
-        spark,
-        source_dir,
-        "movie_user_genre_set",
-        _curve(spark, source_dir, [MOVIE, USER, GENRE]),
-        "reg_movie_user_genre_set",
-    )
+    curve = _curve(spark, source_dir, [MOVIE, USER, GENRE])
+    return _store_curve(spark, source_dir, "movie_user_genre_set", curve, "reg_movie_user_genre_set")
 
 
 def _sweep_sql(keys: list[str]) -> str:
@@ -354,34 +348,27 @@ def leaderboard_of(spark: SparkSession, train: DataFrame, test: DataFrame) -> Da
     """All effect models scored on ``test``, one row each in fitting order.
 
     Both inputs carry ``user_id, movie_id, rating, year_diff, year_released,
-    tagset``.
-
-    The eight unregularized models share one pass over the test rows: every
-    single-key bias table is joined once and each model's squared error is a
-    column of one aggregate. Each regularized model contributes the best row
-    of its penalty curve. Only these 13 score rows reach the driver.
+    tagset``. Seven bias tables are fitted once (five single keys, movie then
+    user, movie then user then genre set) and all 13 models, with all 41
+    penalties of the regularized ones, are scored in one pass over the test
+    rows. Only the 13 score rows reach the driver.
     """
-    mu = training_mean(train)
-    single = {k: AdditiveEffects([k], mu=mu).fit(train).table(k) for k in (MOVIE, USER, AGE, RELEASE, GENRE)}
-    scored = test.crossJoin(mu)
-    for k, table in single.items():
-        scored = attach(scored, table, k, "bias", f"_b_{k}")
-    aggs = []
+    specs = {}
     for method, keys in LEADERBOARD_ORDER:
         if method.startswith("reg_"):
-            continue
-        pred = "mu" + "".join(f" + _b_{k}" for k in keys)
-        aggs.append(F.expr(f"sqrt(avg((rating - ({pred})) * (rating - ({pred})))) AS {method}_rmse"))
-        aggs.append(F.expr(f"count({pred}) AS {method}_n"))
-    totals = scored.agg(F.expr("count(1) AS n_total"), *aggs).first()
-    n_total = totals["n_total"]
+            specs[method] = ([tuple(keys[: i + 1]) for i in range(len(keys))], True)
+        else:
+            specs[method] = ([(k,) for k in keys], False)
+    scores = grid_scores(train, test, specs)
+    n_total = scores["_total"]
     rows = []
-    for position, (method, keys) in enumerate(LEADERBOARD_ORDER, start=1):
+    for position, (method, _keys) in enumerate(LEADERBOARD_ORDER, start=1):
         if method.startswith("reg_"):
-            best = penalty_curve(train, test, keys).where("is_best").first()
-            rows.append((position, method, best["penalty"], best["rmse"], best["n_scored"], n_total))
+            penalty, rmse, n_scored = best_of(scores[method])
         else:
-            rows.append((position, method, None, totals[f"{method}_rmse"], totals[f"{method}_n"], n_total))
+            _, rmse, n_scored = scores[method][0]
+            penalty = None
+        rows.append((position, method, penalty, rmse, n_scored, n_total))
     return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
 
 
