@@ -244,3 +244,23 @@ SELECT fold, count(*) AS n_rows, count(*) FILTER (WHERE uu) AS n_unseen_user,
        count(*) FILTER (WHERE um) AS n_unseen_movie, count(*) FILTER (WHERE uu OR um) AS n_unseen_any
 FROM h GROUP BY fold"""
 )
+
+
+def movie_rating_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings and mean rating per movie and UTC rating year, over all usable ratings.
+
+    The trend behind a movie's reception: one aggregation keyed by (movie,
+    year), combined map-side, so a movie holding a tenth of the log costs one
+    partial row per task and year.
+    """
+    rows = inputs.usable(spark, source_dir)
+    return reports.by_movie_and_year(rows)
+
+
+MOVIE_RATING_HISTORY_SQL = (
+    "WITH "
+    + FOLDED_FEATURES_CTE
+    + f"""
+SELECT movie_id, {UTC_YEAR_EXPR} AS year_rated, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM r GROUP BY movie_id, year_rated"""
+)
