@@ -9,7 +9,7 @@ prediction is null and RMSE skips the row.
 
 All fits are grouped aggregations (combined map-side, so a hot movie costs one
 partial row per task) followed by left joins of the bias tables; the one-row
-mean is cross-joined, which Spark plans as a broadcast of a single row.
+mean enters as a scalar subquery, computed once and used as a constant.
 
 ``penalty_curve`` scores a whole grid of penalties in one pass: every key
 carries an array with one bias per penalty, the tables are joined once and the
@@ -36,6 +36,11 @@ def training_mean(train: DataFrame) -> DataFrame:
     return train.agg(F.avg("rating").alias("mu"))
 
 
+def with_mean(df: DataFrame, mu: DataFrame) -> DataFrame:
+    """Add column ``mu`` from the one-row mean table, as a scalar subquery."""
+    return df.withColumn("mu", mu.select("mu").scalar())
+
+
 def attach(df: DataFrame, table: DataFrame, key: str, value: str, value_as: str) -> DataFrame:
     """Left-join one column of a per-key table onto ``df``.
 
@@ -70,7 +75,7 @@ class AdditiveEffectsModel:
 
     def transform(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
         """Add the prediction: mu plus every bias, null when any is missing."""
-        out = df.crossJoin(self.mu)
+        out = with_mean(df, self.mu)
         bias_cols = []
         for i, (key, table) in enumerate(zip(self.keys, self.tables)):
             name = f"_b{i}"
@@ -112,7 +117,7 @@ class AdditiveEffects:
         if self.mode not in ("independent", "sequential"):
             raise ValueError(f"unknown mode {self.mode!r}")
         mu = self.mu if self.mu is not None else training_mean(train)
-        rows = train.crossJoin(mu)
+        rows = with_mean(train, mu)
         tables = []
         residual = F.col("rating") - F.col("mu")
         for i, key in enumerate(self.keys):
@@ -169,7 +174,7 @@ def mark_best(curve: DataFrame, metric: str = "rmse", param: str = "penalty") ->
 
     Ties go to the smaller parameter and a null metric never wins. The winner
     is found by a global ``min`` over a struct, a one-row aggregate that is
-    cross-joined back, so no single-partition window is needed.
+    read back as a scalar subquery, so no single-partition window is needed.
     """
     rank_key = F.struct(
         F.col(metric).isNull().alias("missing"),
@@ -178,7 +183,7 @@ def mark_best(curve: DataFrame, metric: str = "rmse", param: str = "penalty") ->
     )
     best = curve.agg(F.min(rank_key).alias("_best")).select(F.col("_best.param").alias("_best_param"))
     return (
-        curve.crossJoin(best)
+        curve.withColumn("_best_param", best.scalar())
         .withColumn("is_best", F.col(param) == F.col("_best_param"))
         .select(param, metric, "n_scored", "is_best")
     )
@@ -191,7 +196,7 @@ def best_penalty(curve: DataFrame) -> float:
 
 def _prefix_tables(train: DataFrame, mu: DataFrame, prefixes, grid_sql: str, k: int) -> dict:
     """Bias-array tables for key chains; a chain's table is fitted after its prefix's tables."""
-    rows = train.crossJoin(mu)
+    rows = with_mean(train, mu)
     tables: dict[tuple[str, ...], DataFrame] = {}
     for prefix in sorted(set(prefixes), key=len):
         key = prefix[-1]
@@ -240,7 +245,7 @@ def grid_scores(
     prefixes = {c for chains, _ in models.values() for c in chains}
     prefixes |= {c[: i + 1] for c in list(prefixes) for i in range(len(c))}
     tables = _prefix_tables(train, mu, prefixes, grid_sql, k)
-    scored = test.crossJoin(mu)
+    scored = with_mean(test, mu)
     column = {}
     for i, prefix in enumerate(sorted(tables, key=lambda p: (len(p), p))):
         column[prefix] = f"_t{i}"

@@ -53,9 +53,9 @@ def model_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict the training mean for every test rating; report mu and RMSE."""
     train, test, _ = inputs.folds(spark, source_dir)
     mu = training_mean(train)
-    scored = score(test.crossJoin(mu).withColumn("prediction", F.col("mu")))
+    scored = score(test.withColumn("prediction", mu.select("mu").scalar()))
     record_score(spark, source_dir, "mean", FOLD_TEST, scored)
-    return mu.crossJoin(scored).select("mu", "rmse", "n_scored", "n_total")
+    return scored.select(mu.select("mu").scalar().alias("mu"), "rmse", "n_scored", "n_total")
 
 
 MODEL_MEAN_SQL = (
@@ -194,7 +194,7 @@ def _store_curve(spark: SparkSession, source_dir: str, name: str, curve: DataFra
     best = stored.where("is_best")
     _, test, _ = inputs.folds(spark, source_dir)
     n_total = test.agg(F.count(F.lit(1)).alias("n_total"))
-    record_score(spark, source_dir, method, FOLD_TEST, best.crossJoin(n_total), best_penalty(stored))
+    record_score(spark, source_dir, method, FOLD_TEST, best.withColumn("n_total", n_total.scalar()), best_penalty(stored))
     return stored
 
 

@@ -122,7 +122,7 @@ def rating_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = distinct_rows.groupBy("user_id", "movie_id").agg(F.count("*").alias("_versions"))
     repeats = distinct_rows.agg(F.sum(F.col("_copies") - 1).alias("repeated_row"))
     rerated = pairs.agg(F.count(F.when(F.col("_versions") >= 2, 1)).alias("rerated_pair"))
-    combined = row_level.crossJoin(repeats).crossJoin(rerated)
+    combined = row_level.withColumn("repeated_row", repeats.scalar()).withColumn("rerated_pair", rerated.scalar())
     parts = ", ".join(f"'{k}', CAST(coalesce({k}, 0) AS BIGINT)" for k in QUALITY_ISSUES)
     return combined.selectExpr(f"stack({len(QUALITY_ISSUES)}, {parts}) AS (issue, n_rows)")
 

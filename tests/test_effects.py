@@ -68,7 +68,7 @@ def test_regularized_sequential_at_one(small):
 def test_mean_model(small):
     train, test = small
     mu = train.agg(F.avg("rating").alias("mu"))
-    s = score(test.crossJoin(mu).withColumn("prediction", F.col("mu"))).first()
+    s = score(test.withColumn("prediction", mu.select("mu").scalar())).first()
     assert s["rmse"] == pytest.approx(1.290994, abs=1e-6)
 
 
