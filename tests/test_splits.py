@@ -106,3 +106,44 @@ def test_sampled_users_are_exact_and_ranked(spark, sf_small):
     assert len(out) == 200 and len({r["user_id"] for r in out}) == 200
     means = [r["mean_rating"] for r in out]
     assert means == sorted(means, reverse=True)
+
+
+def test_narrowed_draw_equals_brute_force_order(spark, monkeypatch):
+    """With tiny limits the boundary is narrowed over many passes and copies
+    are expanded in several chunks; the drawn rows must still be the first
+    quota rows of each stratum in (hash, row) order."""
+    import pandas as pd
+
+    from ratinglab.functions import row_hash
+    from ratinglab.operators import splits as split_ops
+
+    monkeypatch.setattr(split_ops, "LEVEL_BITS", 4)
+    monkeypatch.setattr(split_ops, "EDGE_LIMIT", 3)
+    monkeypatch.setattr(split_ops, "COPY_CHUNK", 7)
+    rows = (
+        [(1, 1, 3.0, 10)] * 40
+        + [(2, i, float(1 + i % 9) / 2, i) for i in range(150)]
+        + [(3, i, 4.0, None) for i in range(5)]
+        + [(4, 7, 5.0, 99)] * 3
+    )
+    df = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT")
+    edges = strata_edges(df, "rating")
+    for seed, p in ((1, 0.3), (2, 0.05), (3, 0.9)):
+        drawn = stratified_draw(df, "rating", p, seed, "bf", COLUMNS)
+        got = _multiset(drawn.where("drawn").select(*COLUMNS))
+        assert drawn.count() == len(rows)
+
+        keyed = df.select(
+            *COLUMNS, stratum_of("rating", edges).alias("s"), row_hash(seed, "bf", *COLUMNS).alias("h")
+        ).toPandas()
+        expected = []
+        for _, group in keyed.groupby("s"):
+            ordered = group.sort_values(["h", *COLUMNS], na_position="first")
+            take = ordered.head(quota(len(group), p))
+            for r in take[COLUMNS].itertuples(index=False, name=None):
+                expected.append(tuple(None if pd.isna(v) else v for v in r))
+        want = sorted(
+            [(int(u), int(m), float(r), None if t is None else int(t)) for u, m, r, t in expected],
+            key=lambda t: tuple((v is None, v or 0) for v in t),
+        )
+        assert got == want
