@@ -128,6 +128,11 @@ def test_narrowed_draw_equals_brute_force_order(spark, monkeypatch):
     )
     df = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT")
     edges = strata_edges(df, "rating")
+    keyed_rows = df.withColumn("stratum", stratum_of("rating", edges).cast("int")).withColumn(
+        "_h", row_hash(1, "bf", *COLUMNS)
+    )
+    shifts = [shift for shift, _, _ in split_ops._boundaries(keyed_rows, 0.3).values()]
+    assert min(shifts) < 64 - 4, "the boundary should be narrowed past the first pass"
     for seed, p in ((1, 0.3), (2, 0.05), (3, 0.9)):
         drawn = stratified_draw(df, "rating", p, seed, "bf", COLUMNS)
         got = _multiset(drawn.where("drawn").select(*COLUMNS))
