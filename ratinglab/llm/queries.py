@@ -7,10 +7,13 @@ found match. Long outputs (texts, token ids) are returned as digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm import repeated_strings
+from ratinglab.llm import licences, piece_tokens, repeated_strings, sharding, warc
+from ratinglab.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -21,3 +24,57 @@ def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, what removing every repeated 100-byte string takes and leaves."""
     result = repeated_strings.remove_repeated_strings(_table(spark, source_dir, "documents"))
     return result.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def random_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents to 16 shards in random order and list where each one went."""
+    path = new_folder(spark, "shards")
+    sharding.write_shards(_table(spark, source_dir, "documents"), path)
+    written = spark.read.parquet(path)
+    return written.select(
+        "doc_id",
+        (sharding.text_bytes() + 1).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back and list what each record holds."""
+    path = new_folder(spark, "archives")
+    warc.write_warc(_table(spark, source_dir, "pages"), path)
+    page_of = lambda column: F.regexp_extract(column, r"x-page:(-?\d+)", 1).cast("bigint")
+    digest = F.regexp_replace("payload_digest", "^sha1:", "")
+    responses = warc.read_warc(spark, path).where("warc_type = 'response'")
+    revisits = warc.read_warc(spark, path, payload=False).where("warc_type = 'revisit'")
+    return responses.select(
+        page_of("record_id").alias("page_id"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        warc.sha1_base32(F.col("payload")).alias("payload_digest"),
+        F.col("warc_type").alias("record_type"),
+        F.lit(None).cast("bigint").alias("refers_to"),
+    ).unionAll(
+        revisits.select(
+            page_of("record_id"), F.col("http_length"), digest, F.col("warc_type"), page_of("refers_to")
+        )
+    )
+
+
+def piece_token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode all documents to piece ids and decode them again; digests of both."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_tokens.encode_texts(_table(spark, source_dir, "documents"), model, decode=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the licence that it is and those that its lines name."""
+    return licences.find_licences(_table(spark, source_dir, "documents"), licences.known_digests(spark))
