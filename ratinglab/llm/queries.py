@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm import licences, piece_tokens, repeated_strings, sharding, warc
+from ratinglab.llm import decontamination, licences, piece_tokens, repeated_strings, secrets, sharding, toxicity, warc
 from ratinglab.llm.storage import new_folder
 
 
@@ -78,3 +78,43 @@ def piece_token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the licence that it is and those that its lines name."""
     return licences.find_licences(_table(spark, source_dir, "documents"), licences.known_digests(spark))
+
+
+TOXIC_SCORE = 0.7
+
+
+def toxicity_grammar(docs: DataFrame, labels: DataFrame) -> toxicity.Grammar:
+    """The grammar learned from the labelled rows that are not held out."""
+    usable = labels.where(~toxicity.is_held_out()).select("doc_id", "toxic")
+    return toxicity.learn(docs.select("doc_id", "text").join(usable, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of all documents, learned from the labels that are not held out."""
+    docs = _table(spark, source_dir, "documents")
+    grammar = toxicity_grammar(docs, _table(spark, source_dir, "labels"))
+    return toxicity.score_texts(docs, grammar).select(
+        "doc_id",
+        F.coalesce(toxicity.is_held_out(), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    docs, items = _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")
+    return decontamination.find_contamination(docs, items)
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every candidate for a secret in all documents with its verdict; the strings as digests."""
+    found = secrets.find_secrets(_table(spark, source_dir, "documents"), secrets.train(spark))
+    return found.select(
+        "doc_id",
+        "start",
+        F.length("found").alias("length"),
+        F.sha2("found", 256).alias("found_sha256"),
+        "probability",
+        "is_secret",
+    )
