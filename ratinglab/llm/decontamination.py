@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.text_arrays import slices
+from ratinglab.llm.text_arrays import ranges, slices
 
 ITEMS_PER_PART = 50_000
 ITEMS_PER_BLOCK = 16
@@ -112,24 +112,18 @@ class ItemIndex:
 
     def _retrieve(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
         """Items that reach the threshold, from blocks that can."""
-        entries = _ranges(self._blocks[query], self._blocks[query + 1])
+        entries = ranges(self._blocks[query], self._blocks[query + 1])
         bounds = np.bincount(self._block[entries], weights=self._block_weight[entries])
         open_block = bounds >= LEAST_SCORE
         if not open_block.any():
             return
-        entries = _ranges(self._postings[query], self._postings[query + 1])
+        entries = ranges(self._postings[query], self._postings[query + 1])
         entries = entries[open_block[self._item[entries] // ITEMS_PER_BLOCK]]
         scores = np.bincount(self._item[entries], weights=self._weight[entries])
         for at in np.flatnonzero(scores >= LEAST_SCORE):
             yield int(at), float(scores[at])
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All numbers of several ranges, end to end."""
-    sizes = ends - starts
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
 def _question_and_answer(words: list[bytes]) -> tuple[set, set]:
     cut = len(words) - max(min(PHRASE_WORDS, len(words)), round(ANSWER_SHARE * len(words)))
     return phrases(words[:cut] or words), phrases(words[cut:])

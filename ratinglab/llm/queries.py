@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm import decontamination, licences, piece_tokens, repeated_strings, secrets, sharding, toxicity, warc
+from ratinglab.llm import decontamination, jaccard_join, licences, piece_tokens, repeated_strings, secrets, sharding, toxicity, warc
 from ratinglab.llm.storage import new_folder
 
 
@@ -118,3 +118,8 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         "probability",
         "is_secret",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 percent or more."""
+    return jaccard_join.similar_groups(_table(spark, source_dir, "documents"))
