@@ -12,24 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm import decontamination, jaccard_join, licences, piece_tokens, repeated_strings, secrets, sharding, toxicity, warc
+from ratinglab.llm import decontamination, jaccard_join, licences, nearest_vectors, piece_tokens, repeated_strings, secrets, sharding, toxicity, warc
 from ratinglab.llm.storage import new_folder
-
-
-def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+from ratinglab.sources.tables import read_table
 
 
 def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, what removing every repeated 100-byte string takes and leaves."""
-    result = repeated_strings.remove_repeated_strings(_table(spark, source_dir, "documents"))
+    result = repeated_strings.remove_repeated_strings(read_table(spark, source_dir, "documents"))
     return result.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def random_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents to 16 shards in random order and list where each one went."""
     path = new_folder(spark, "shards")
-    sharding.write_shards(_table(spark, source_dir, "documents"), path)
+    sharding.write_shards(read_table(spark, source_dir, "documents"), path)
     written = spark.read.parquet(path)
     return written.select(
         "doc_id",
@@ -45,7 +42,7 @@ def random_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages as web archives, read them back and list what each record holds."""
     path = new_folder(spark, "archives")
-    warc.write_warc(_table(spark, source_dir, "pages"), path)
+    warc.write_warc(read_table(spark, source_dir, "pages"), path)
     page_of = lambda column: F.regexp_extract(column, r"x-page:(-?\d+)", 1).cast("bigint")
     digest = F.regexp_replace("payload_digest", "^sha1:", "")
     responses = warc.read_warc(spark, path).where("warc_type = 'response'")
@@ -63,10 +60,14 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def piece_model() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def piece_token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode all documents to piece ids and decode them again; digests of both."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = piece_tokens.encode_texts(_table(spark, source_dir, "documents"), model, decode=True)
+    encoded = piece_tokens.encode_texts(read_table(spark, source_dir, "documents"), piece_model(), decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -77,7 +78,7 @@ def piece_token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the licence that it is and those that its lines name."""
-    return licences.find_licences(_table(spark, source_dir, "documents"), licences.known_digests(spark))
+    return licences.find_licences(read_table(spark, source_dir, "documents"), licences.known_digests(spark))
 
 
 TOXIC_SCORE = 0.7
@@ -91,9 +92,9 @@ def toxicity_grammar(docs: DataFrame, labels: DataFrame) -> toxicity.Grammar:
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of all documents, learned from the labels that are not held out."""
-    docs = _table(spark, source_dir, "documents")
-    grammar = toxicity_grammar(docs, _table(spark, source_dir, "labels"))
-    return toxicity.score_texts(docs, grammar).select(
+    docs = read_table(spark, source_dir, "documents")
+    grammar = toxicity_grammar(docs, read_table(spark, source_dir, "labels"))
+    return docs.select("doc_id", toxicity.score(F.col("text"), grammar).alias("score")).select(
         "doc_id",
         F.coalesce(toxicity.is_held_out(), F.lit(False)).alias("held_out"),
         "score",
@@ -103,13 +104,13 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
-    docs, items = _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")
+    docs, items = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
     return decontamination.find_contamination(docs, items)
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every candidate for a secret in all documents with its verdict; the strings as digests."""
-    found = secrets.find_secrets(_table(spark, source_dir, "documents"), secrets.train(spark))
+    found = secrets.find_secrets(read_table(spark, source_dir, "documents"), secrets.train(spark))
     return found.select(
         "doc_id",
         "start",
@@ -122,4 +123,9 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 percent or more."""
-    return jaccard_join.similar_groups(_table(spark, source_dir, "documents"))
+    return jaccard_join.similar_groups(read_table(spark, source_dir, "documents"))
+
+
+def nearest_vectors_of_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by id."""
+    return nearest_vectors.nearest(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -19,16 +19,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.text_arrays import slices
-
 #: About how many labelled texts of each kind the lexicon is learned from, at most.
 TOXIC_EXAMPLES = 3000
 OTHER_EXAMPLES = 6000
@@ -179,17 +176,16 @@ class Scorer:
         return 1 / (1 + math.exp(-min(total, 50.0)))
 
 
-def score_texts(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """doc_id and toxicity ``score`` (0 to 1) of every row of ``docs``."""
+def score(text: Column, grammar: Grammar) -> Column:
+    """Toxicity of a text column, 0 to 1."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = Scorer(grammar)
-        for part in slices(batches, "text"):
-            scores = np.array([scorer.score(text or "") for text in part.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+        for texts in batches:
+            yield pd.Series([scorer.score(text or "") for text in texts], dtype="float64")
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id bigint, score double")
+    return run(text.cast("string"))
 
 
 def is_held_out(doc_id: str = "doc_id"):
