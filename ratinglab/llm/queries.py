@@ -86,8 +86,7 @@ TOXIC_SCORE = 0.7
 
 def toxicity_grammar(docs: DataFrame, labels: DataFrame) -> toxicity.Grammar:
     """The grammar learned from the labelled rows that are not held out."""
-    usable = labels.where(~toxicity.is_held_out()).select("doc_id", "toxic")
-    return toxicity.learn(docs.select("doc_id", "text").join(usable, "doc_id"))
+    return toxicity.learn(docs, labels.where(~toxicity.is_held_out()))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

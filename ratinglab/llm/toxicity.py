@@ -68,15 +68,14 @@ class Grammar:
     prior: float
 
 
-def learn(labelled: DataFrame) -> Grammar:
-    """Learn the lexicon from rows (doc_id, text, toxic); rows with a null label or text don't count.
+def learn(docs: DataFrame, labels: DataFrame) -> Grammar:
+    """Learn the lexicon from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    Beyond TOXIC_EXAMPLES and OTHER_EXAMPLES rows, a sample by the ids' hash is
-    used. Without toxic rows the lexicon is empty.
+    Rows with a null label or text don't count. Beyond TOXIC_EXAMPLES and
+    OTHER_EXAMPLES labels, a sample by the ids' hash is used; it is small enough
+    to send to every task. Without toxic rows the lexicon is empty.
     """
-    usable = labelled.where("toxic IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id", "text", (F.col("toxic") > 0).alias("toxic")
-    )
+    usable = labels.where("toxic IS NOT NULL").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
     counts = {row.toxic: row["count"] for row in usable.groupBy("toxic").count().collect()}
     toxic, other = counts.get(True, 0), counts.get(False, 0)
     prior = math.log((toxic + 0.5) / (other + 0.5)) if toxic + other else -2.0
@@ -84,8 +83,9 @@ def learn(labelled: DataFrame) -> Grammar:
     if not toxic:
         return Grammar({}, prior)
     share_used = F.when(F.col("toxic"), TOXIC_EXAMPLES / toxic).otherwise(OTHER_EXAMPLES / max(other, 1))
-    tasks = 2 * labelled.sparkSession.sparkContext.defaultParallelism
-    examples = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share_used).repartition(tasks)
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share_used)
+    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
+    examples = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("toxic", "text").repartition(tasks)
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     uses = (
         examples.select("toxic", words.alias("words"))
