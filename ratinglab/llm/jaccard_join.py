@@ -171,20 +171,9 @@ def _links(texts: DataFrame, groups: DataFrame, shared: DataFrame) -> DataFrame:
         .distinct()
     )
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            row, hashes = shingle_sets(part.column("text"))
-            offsets = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)), pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, pa.array(signed(hashes)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("group"), part.column("doc_id"), lists], names=["group", "doc_id", "shingles"]
-            )
-
+    # Texts travel, not their sets: they are a third of the size.
     members = stored(
-        texts.join(groups, "doc_id")
-        .mapInArrow(sets, "group bigint, doc_id bigint, shingles array<bigint>")
-        .groupBy("group")
-        .agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")),
+        texts.join(groups, "doc_id").groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members")),
         "members",
     )
     side = lambda name: members.select(F.col("group").alias(name), F.col("members").alias(f"{name}_members"))
@@ -203,11 +192,10 @@ def _open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _members(group: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids, sizes, and (shingle, member) sorted by shingle."""
     members = group.values
-    ids, lists = members.field("doc_id").to_numpy(), members.field("shingles")
-    sizes = lists.value_lengths().to_numpy()
-    shingles = lists.flatten().to_numpy()
+    member, shingles = shingle_sets(members.field("text"))
     order = np.argsort(shingles, kind="stable")
-    return ids, sizes, shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
+    sizes = np.bincount(member, minlength=len(members))
+    return members.field("doc_id").to_numpy(), sizes, shingles[order], member[order]
 
 
 def _linked(ids, sizes, shingles, member, other_ids, other_sizes, other_shingles, other_member):

@@ -25,10 +25,10 @@ def test_held_out_labels(spark, sf_mid):
     scored = queries.document_toxicity(spark, sf_mid).where("held_out")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
     counts = scored.join(labels, "doc_id").agg(
-        F.count_if("toxic = 1").alias("toxic"),
-        F.count_if("toxic = 1 AND predicted = 1").alias("caught"),
-        F.count_if("toxic = 0").alias("clean"),
-        F.count_if("toxic = 0 AND predicted = 1").alias("wrong"),
+        F.count_if(F.expr("toxic = 1")).alias("toxic"),
+        F.count_if(F.expr("toxic = 1 AND predicted = 1")).alias("caught"),
+        F.count_if(F.expr("toxic = 0")).alias("clean"),
+        F.count_if(F.expr("toxic = 0 AND predicted = 1")).alias("wrong"),
     ).first()
     assert counts.caught >= 0.6 * counts.toxic
     assert counts.wrong <= 0.05 * counts.clean
