@@ -3,9 +3,10 @@
 The items are indexed, not the corpus: an inverted index from terms to items
 with their BM25 weights, divided by the item's weight against itself, so that 1
 means a full match. Every passage of every document is a query. As in
-block-max WAND, a passage is dropped as soon as the largest weights that its
-terms have anywhere can't reach the threshold; then only those blocks of items
-are opened whose own largest weights can. An item that passes is verified: the
+block-max WAND, a passage is dropped if the largest weights that its terms have
+anywhere can't reach the threshold; then only those blocks of items are opened
+whose own largest weights can. Items are classed by length, and passages are as
+long as the items that they are tested for. An item that passes is verified: the
 phrases of its question (its first part) and of its answer (the rest) must both
 occur in the passage.
 
@@ -29,6 +30,7 @@ from ratinglab.llm.text_arrays import ranges, slices
 
 ITEMS_PER_PART = 50_000
 ITEMS_PER_BLOCK = 16
+LENGTH_CLASSES = 8
 
 K1 = 1.2
 B = 0.75
@@ -62,7 +64,6 @@ class ItemIndex:
         # Items of similar length stand together, so that a block's bound is close to its items' scores.
         self.items.sort(key=lambda item: len(item[1]))
         lengths = np.array([len(words) for _, words in self.items] or [1])
-        self.passage = int(lengths.max())
         found: list[tuple[int, int, int]] = []
         for at, (_, words) in enumerate(self.items):
             for word, times in Counter(words).items():
@@ -82,8 +83,13 @@ class ItemIndex:
         self._block = block[start]
         self._block_weight = np.maximum.reduceat(weight, start)
         self._blocks = np.searchsorted(term[start], np.arange(n_terms + 1))
-        # The last entry stands for words that no item has.
-        self._largest = np.append(np.maximum.reduceat(weight, self._postings[:-1]), 0.0)
+        # The first test knows each term's largest weight among items of similar length.
+        classes = min(LENGTH_CLASSES, len(lengths))
+        class_of = np.arange(len(lengths)) * classes // len(lengths)
+        self._lengths = [int(lengths[class_of == k].max()) for k in range(classes)]
+        # The last column stands for words that no item has.
+        self._largest = np.zeros((len(self._lengths), n_terms + 1))
+        np.maximum.at(self._largest, (class_of[item], term), weight)
         self._parts = [_question_and_answer(words) for _, words in self.items]
 
     def matches(self, words: list[bytes]) -> Iterator[tuple[int, float, float, float]]:
@@ -92,24 +98,27 @@ class ItemIndex:
             return
         term_of = self.terms.get
         terms = np.array([term_of(word, -1) for word in words])
-        sums = np.append(0.0, np.cumsum(self._largest[terms]))
-        step = max(1, self.passage // 4)
-        starts = np.arange(0, len(words), step)
-        ends = np.minimum(starts + self.passage, len(words))
         best: dict[int, tuple[float, float, float]] = {}
-        for start, end in zip(*(x[sums[ends] - sums[starts] >= LEAST_SCORE] for x in (starts, ends)), strict=True):
-            query = np.unique(terms[start:end])
-            query = query[query >= 0]
-            if self._largest[query].sum() < LEAST_SCORE:
-                continue
-            for at, score in self._retrieve(query):
-                near = phrases(words[max(0, start - self.passage) : end + self.passage])
-                question, answer = (len(part & near) / len(part) for part in self._parts[at])
-                if min(question, answer) >= LEAST_OVERLAP:
-                    best[at] = max(best.get(at, (0.0, 0.0, 0.0)), (score, question, answer))
+        for length, largest in zip(self._lengths, self._largest, strict=True):
+            sums = np.append(0.0, np.cumsum(largest[terms]))
+            starts = np.arange(0, len(words), max(1, length // 4))
+            ends = np.minimum(starts + length, len(words))
+            for at in np.flatnonzero(sums[ends] - sums[starts] >= LEAST_SCORE):
+                query = np.unique(terms[starts[at] : ends[at]])
+                query = query[query >= 0]
+                if largest[query].sum() >= LEAST_SCORE:
+                    near = words[max(0, starts[at] - length) : ends[at] + length]
+                    self._verify(query, near, best)
         for at, found in best.items():
             yield (self.items[at][0], *found)
 
+    def _verify(self, query: np.ndarray, near: list[bytes], best: dict[int, tuple[float, float, float]]) -> None:
+        """Keep the retrieved items whose question and answer are near the passage."""
+        for at, score in self._retrieve(query):
+            question, answer = (len(part & phrases(near)) / len(part) for part in self._parts[at])
+            if min(question, answer) >= LEAST_OVERLAP:
+                best[at] = max(best.get(at, (0.0, 0.0, 0.0)), (score, question, answer))
+
     def _retrieve(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
         """Items that reach the threshold, from blocks that can."""
         entries = ranges(self._blocks[query], self._blocks[query + 1])
