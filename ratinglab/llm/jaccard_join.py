@@ -40,10 +40,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 GROUP_DOCUMENTS = 48
 
-#: Shingles that are put last in the order: the most frequent ones, at most so many.
-FREQUENT_SHINGLES = 50_000
-#: A shingle counts as frequent from this many documents in a slice of about 2 MB.
-FREQUENT_IN_SLICE = 4
+#: Frequencies are counted for so many buckets of shingles.
+BUCKETS = 1 << 22
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -82,28 +80,34 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return row[new], hashes[new]
 
 
-def _frequent(texts: DataFrame) -> np.ndarray:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            hashes, times = np.unique(shingle_sets(part.column("text"))[1], return_counts=True)
-            often = times >= FREQUENT_IN_SLICE
-            columns = [pa.array(signed(hashes[often])), pa.array(times[often])]
-            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "times"])
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(BUCKETS)).astype(np.int64)
+
 
-    counts = texts.mapInArrow(count, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").collect()
-    return np.sort(np.array([row.shingle for row in top], np.int64).view(np.uint64))
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each bucket are, in steps of a quarter of a doubling; 0 for the rest.
 
+    A task reports only the buckets that clearly exceed its average.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(BUCKETS, np.int64)
+        for part in slices(batches, "text"):
+            times += np.bincount(_bucket(shingle_sets(part.column("text"))[1]), minlength=BUCKETS)
+        mean = times.mean()
+        often = np.flatnonzero(times > mean + 4 * np.sqrt(mean) + 2)
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(times[often])], names=["bucket", "times"])
 
-def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    counts = texts.mapInArrow(count, "bucket bigint, times bigint").groupBy("bucket").agg(F.sum("times").alias("times"))
+    levels = np.zeros(BUCKETS, np.uint8)
+    for row in counts.select("bucket", F.ceil(4 * F.log2("times")).alias("level")).toLocalIterator():
+        levels[row.bucket] = row.level
+    return levels
 
 
-def _described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _described(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """Per row: size and two hashes of its set, and the prefix that every partner must hit."""
-    sent = texts.sparkSession.sparkContext.broadcast(frequent)
+    sent = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -111,7 +115,7 @@ def _described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             sizes = np.bincount(row, minlength=part.num_rows)
             ends = np.cumsum(sizes)
             total = lambda values, ends=ends, sizes=sizes: np.diff(np.append(np.uint64(0), np.append(np.uint64(0), np.cumsum(values))[ends]))
-            order = np.lexsort((hashes, _is_in(hashes, sent.value), row))
+            order = np.lexsort((hashes, sent.value[_bucket(hashes)], row))
             needed = -(-PERCENT * sizes // 100)
             prefix = np.where(sizes > 0, sizes - needed + 1, 0)
             chosen = order[ranges(ends - sizes, ends - sizes + prefix)]
@@ -134,7 +138,7 @@ def _described(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles and component_id, the smallest id it is linked to."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stored(_described(texts, _frequent(texts)), "shingles")
+    described = stored(_described(texts, _frequencies(texts)), "shingles")
     same = ["set_a", "set_b"]
     sets = described.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
     first = described.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
