@@ -7,9 +7,10 @@ least ``PERCENT`` of a hundred. The join is exact:
 2. In one fixed order of all shingles, linked documents share one of their first
    few (the shortest prefix that any partner must hit). Only prefixes are
    shuffled, and only shingles that two documents have there go on.
-3. Similar documents are put into small groups, by the shingle that they share
-   with most others. The token-group matrix lists which shingle occurs in which
-   group; groups that share none are never compared.
+3. Similar documents are put into small groups, by their size and the shingle
+   that they share with most others. The token-group matrix lists which shingle
+   occurs in which group, and how early; pairs of groups that share none, or only
+   too late for a link, are never compared.
 4. Opening a pair of groups starts with a bound: a document stays only if enough
    of its shingles are in the other group's union. Exact overlaps are counted for
    the rest.
@@ -142,9 +143,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     same = ["set_a", "set_b"]
     sets = described.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
     first = described.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    shared = stored(
-        rows_with_shared_key(first.select("doc_id", F.explode("prefix").alias("shingle")), "shingle"), "shared"
-    )
+    entries = first.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    shared = stored(rows_with_shared_key(entries, "shingle"), "shared")
     components = connected_components(_links(texts, _grouped(shared), shared))
     named = sets.join(components, F.col("first_id") == F.col("node"), "left")
     component = F.coalesce("component", "first_id", "doc_id")
@@ -152,13 +152,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def _grouped(shared: DataFrame) -> DataFrame:
-    """(doc_id, group): documents that share their most common shingle, in groups of bounded size."""
+    """(doc_id, group): documents of similar size that share their most common shingle, few in each group."""
     counts = shared.groupBy("shingle").agg(F.count("*").alias("n"))
+    # Sizes in one band differ by less than linked documents may.
+    band = F.floor(F.log(F.max("n_shingles")) / F.log(F.lit(100 / PERCENT)))
     home = (
         shared.join(counts, "shingle")
         .groupBy("doc_id")
-        .agg(F.max(F.struct("n", "shingle")).alias("most"))
-        .select("doc_id", F.col("most.shingle").alias("home"))
+        .agg(F.max(F.struct("n", "shingle")).alias("most"), band.alias("band"))
+        .select("doc_id", F.xxhash64("most.shingle", "band").alias("home"))
     )
     sizes = home.groupBy("home").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("groups"))
     slot = F.pmod(F.xxhash64("doc_id"), F.col("groups"))
@@ -166,22 +168,43 @@ def _grouped(shared: DataFrame) -> DataFrame:
 
 
 def _links(texts: DataFrame, groups: DataFrame, shared: DataFrame) -> DataFrame:
-    matrix = shared.join(groups, "doc_id").select("shingle", "group").distinct()
+    """Links within groups and between all pairs of groups that can have any."""
+    matrix = (
+        shared.join(groups, "doc_id")
+        .groupBy("shingle", "group")
+        .agg(
+            F.min("n_shingles").alias("least"),
+            F.max("n_shingles").alias("most"),
+            F.max(F.col("n_shingles") - F.col("place")).alias("rest"),
+        )
+    )
+    # Shingles before the first common one are not shared, so what follows it in either set must suffice.
+    side = lambda name: matrix.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in matrix.columns[1:]))
+    enough = f"{100 + PERCENT} * least(left_rest, right_rest) >= {PERCENT} * (left_least + right_least)"
+    sizes = f"100 * left_most >= {PERCENT} * right_least AND 100 * right_most >= {PERCENT} * left_least"
+    # The smaller group is sent to the larger one.
+    ordered = "(left_most, left_group) < (right_most, right_group)"
     pairs = (
-        matrix.withColumnRenamed("group", "left")
-        .join(matrix.withColumnRenamed("group", "right"), "shingle")
-        .where("left <= right")
-        .select("left", "right")
+        side("left").join(side("right"), "shingle")
+        .where(f"left_group != right_group AND {enough} AND {sizes}")
+        .select(
+            F.expr(f"if({ordered}, left_group, right_group)").alias("left"),
+            F.expr(f"if({ordered}, right_group, left_group)").alias("right"),
+        )
         .distinct()
     )
-
     # Texts travel, not their sets: they are a third of the size.
     members = stored(
         texts.join(groups, "doc_id").groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members")),
         "members",
     )
-    side = lambda name: members.select(F.col("group").alias(name), F.col("members").alias(f"{name}_members"))
-    return pairs.join(side("left"), "left").join(side("right"), "right").mapInArrow(_open, "a bigint, b bigint")
+    named = lambda name: members.select(F.col("group").alias(name), F.col("members").alias(f"{name}_members"))
+    across = pairs.join(named("left"), "left").join(named("right"), "right")
+    within = members.where("size(members) > 1").select(
+        F.col("members").alias("left_members"), F.col("members").alias("right_members")
+    )
+    both = across.select("left_members", "right_members").unionAll(within)
+    return both.mapInArrow(_open, "a bigint, b bigint")
 
 
 def _open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
