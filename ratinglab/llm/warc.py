@@ -7,11 +7,12 @@ become ``revisit`` records that refer to it.
 ``spark.read.format("warc")`` plans partitions of whole files of about equal
 size, takes filters on header fields, reads a record's head first and steps over
 the payload of every record that the filters reject, or of all records with the
-option ``payload=false``.
+option ``payload=false``. Archives may be plain or compressed with gzip.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
 from collections.abc import Iterator
@@ -91,9 +92,9 @@ def page_records(pages: DataFrame, least_bytes: int = 0, date: str = "1970-01-01
     )
 
 
-def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, compression: str = "gzip") -> None:
     """Write ``pages`` as archives; Spark's text writer ends each record as the format asks."""
-    page_records(pages, least_bytes).write.option("lineSep", RECORD_END).text(path)
+    page_records(pages, least_bytes).write.option("lineSep", RECORD_END).text(path, compression=compression)
 
 
 def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
@@ -158,8 +159,9 @@ class WarcReader(DataSourceReader):
 
         store, _ = fs.FileSystem.from_uri(self._path)
         for path in partition.paths:
-            with io.BufferedReader(store.open_input_file(path), 1 << 20) as file:
-                yield from self._records(file)
+            with store.open_input_file(path) as source:
+                plain = gzip.GzipFile(fileobj=source) if path.endswith(".gz") else source
+                yield from self._records(io.BufferedReader(plain, 1 << 20))
 
     def _records(self, file: io.BufferedReader) -> Iterator[tuple]:
         while version := file.readline():
