@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ratinglab.operators.merge import merge_catalogue, merge_ratings
 from ratinglab.plans import inputs
 from ratinglab.sources import deliveries, tables
+from ratinglab.workspace import run_folder
 from ratinglab.sources.deliveries import LINE_KEY
 
 
@@ -49,23 +50,24 @@ def ingest_rating_deliveries(spark: SparkSession, lines: DataFrame, table: str,
         parsed.unpersist()
 
 
-def _ingest(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+def _ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store what is new in the delivered rating lines and return all of them, parsed."""
     table = inputs.output_dir(spark, source_dir, "ingested_ratings")
     quarantine = inputs.output_dir(spark, source_dir, "quarantine")
-    ingest_rating_deliveries(spark, tables.rating_lines(spark, source_dir), table, quarantine)
-    return table, quarantine
+    lines = tables.rating_lines(spark, source_dir)
+    ingest_rating_deliveries(spark, lines, table, quarantine)
+    return deliveries.parse_rating_lines(deliveries.first_arrival(lines))
 
 
 def ingest_rating_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid delivered ratings, one row per delivered line, as stored after ingestion."""
-    table, _ = _ingest(spark, source_dir)
-    return spark.read.parquet(table).select(*LINE_KEY, "user_id", "movie_id", "rating", "ts")
+    """Valid delivered ratings, one row per delivered line; new ones are stored."""
+    parsed = deliveries.valid_ratings(_ingest(spark, source_dir))
+    return parsed.select(*LINE_KEY, "user_id", "movie_id", "rating", "ts")
 
 
 def quarantine_rating_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Invalid delivered rating lines with the first rule each one breaks."""
-    _, quarantine = _ingest(spark, source_dir)
-    return spark.read.parquet(quarantine).select(*LINE_KEY, "line", "reason")
+    """Invalid delivered rating lines with the first rule each one breaks; new ones are stored."""
+    return deliveries.invalid_ratings(_ingest(spark, source_dir)).select(*LINE_KEY, "line", "reason")
 
 
 # First arrival of each delivered line, its text without one trailing CR,
@@ -101,22 +103,27 @@ QUARANTINE_RATING_LINES_SQL = (
 )
 
 
+def _kept_movies(parsed: DataFrame) -> DataFrame:
+    return parsed.where("keep").select(*LINE_KEY, "received_at", "movie_id", "title", "genres")
+
+
 def ingest_movie_deliveries(spark: SparkSession, lines: DataFrame, kept_path: str, rejects_path: str) -> None:
     """Split first arrivals of catalogue lines; store kept rows and set the rest aside."""
     parsed = deliveries.parse_movie_lines(deliveries.first_arrival(lines)).persist()
     try:
-        kept = parsed.where("keep").select(*LINE_KEY, "received_at", "movie_id", "title", "genres")
-        append_new(spark, kept, kept_path)
+        append_new(spark, _kept_movies(parsed), kept_path)
         append_new(spark, parsed.where(~F.col("keep")).select(*LINE_KEY, "received_at", "line"), rejects_path)
     finally:
         parsed.unpersist()
 
 
 def _movie_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store what is new in the delivered catalogue lines and return all that are kept."""
     kept = inputs.output_dir(spark, source_dir, "movie_deliveries")
     rejects = inputs.output_dir(spark, source_dir, "movie_rejects")
-    ingest_movie_deliveries(spark, tables.movie_lines(spark, source_dir), kept, rejects)
-    return spark.read.parquet(kept)
+    lines = tables.movie_lines(spark, source_dir)
+    ingest_movie_deliveries(spark, lines, kept, rejects)
+    return _kept_movies(deliveries.parse_movie_lines(deliveries.first_arrival(lines)))
 
 
 def ingest_movie_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,8 +156,8 @@ INGEST_MOVIE_LINES_SQL = (
 def merge_movie_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalogue with each movie's latest delivered title and genres, written as a table."""
     merged = merge_catalogue(tables.movies(spark, source_dir), _movie_deliveries(spark, source_dir))
-    path = inputs.output_dir(spark, source_dir, "catalogue")
-    merged.write.mode("overwrite").parquet(path)
+    path = run_folder(inputs.output_dir(spark, source_dir, "catalogue"))
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -172,8 +179,8 @@ def merge_rating_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = deliveries.first_arrival(tables.rating_lines(spark, source_dir))
     delivered = deliveries.parse_rating_lines(lines).where(F.col("reason").isNull())
     merged = merge_ratings(inputs.usable(spark, source_dir), delivered)
-    path = inputs.output_dir(spark, source_dir, "ratings_current")
-    merged.write.mode("overwrite").parquet(path)
+    path = run_folder(inputs.output_dir(spark, source_dir, "ratings_current"))
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 

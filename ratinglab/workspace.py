@@ -10,6 +10,7 @@ folder gets its own subfolder so runs over different inputs never mix.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +48,8 @@ def warehouse(spark: SparkSession, source_dir: str) -> str:
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
     name = source.rsplit("/", 1)[-1] or "root"
     return f"{root.rstrip('/')}/{name}-{tag}"
+
+
+def run_folder(path: str) -> str:
+    """A new folder under ``path``, so that a later run leaves this run's result readable."""
+    return f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_paths import data_root
 from ratinglab.operators.splits import covered_holdout, quota, strata_edges, stratified_draw, stratum_of
 from ratinglab.plans import splits
 from ratinglab.sources import tables
