@@ -38,7 +38,7 @@ def canonical_lines(text: Column) -> Column:
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS:
         out = F.regexp_replace(out, spelling, usual)
-    lines = F.transform(F.split(out, "\n"), F.trim)
+    lines = F.transform(F.split(out, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: line != "")
 
 
