@@ -11,9 +11,13 @@ least ``PERCENT`` of a hundred. The join is exact:
    that they share with most others. The token-group matrix lists which shingle
    occurs in which group, and how early; pairs of groups that share none, or only
    too late for a link, are never compared.
-4. Opening a pair of groups starts with a bound: a document stays only if enough
-   of its shingles are in the other group's union. Exact overlaps are counted for
-   the rest.
+4. Each set has a parity sketch: a bit for every bucket of shingles that holds an
+   odd number of them. Two sets differ in at least as many shingles as their
+   sketches do in bits. This bound settles most pairs of documents, so that only
+   groups and texts that may still link are opened.
+5. Opening a pair of groups starts with another bound: a document stays only if
+   enough of its shingles are in the other group's union. Exact overlaps are
+   counted for the rest.
 
 Frequent shingles come last in the order, so passages that many documents share
 seldom stand in a prefix. The frequencies are estimates; they change the work
@@ -106,8 +110,20 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     return levels
 
 
+def _parities(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The parity sketch of each row: about a bit for each shingle, in whole 64-bit words."""
+    bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    starts = np.append(0, np.cumsum(bits))
+    bucket = (hashes & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(starts[row] + bucket, minlength=starts[-1]) & 1
+    data = np.packbits(odd.astype(bool), bitorder="little")
+    return pa.Array.from_buffers(
+        pa.binary(), len(sizes), [None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(data)]
+    )
+
+
 def _described(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Per row: size and two hashes of its set, and the prefix that every partner must hit."""
+    """Per row: size, two hashes and parity sketch of its set, and the prefix that every partner must hit."""
     sent = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +143,13 @@ def _described(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
                     pa.array(sizes),
                     pa.array(signed(total(hashes))),
                     pa.array(signed(total(mix(hashes)))),
+                    _parities(row, hashes, sizes),
                     pa.ListArray.from_arrays(offsets, pa.array(signed(hashes[chosen]))),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "prefix"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "parity", "prefix"],
             )
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, prefix array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, parity binary, prefix array<bigint>"
     return texts.mapInArrow(run, schema)
 
 
@@ -145,7 +162,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     first = described.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     entries = first.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
     shared = stored(rows_with_shared_key(entries, "shingle"), "shared")
-    components = connected_components(_links(texts, _grouped(shared), shared))
+    components = connected_components(_links(texts, described, _grouped(shared), shared))
     named = sets.join(components, F.col("first_id") == F.col("node"), "left")
     component = F.coalesce("component", "first_id", "doc_id")
     return described.join(named, same, "left").select("doc_id", "n_shingles", component.alias("component_id"))
@@ -167,8 +184,8 @@ def _grouped(shared: DataFrame) -> DataFrame:
     return stored(home.join(sizes, "home").select("doc_id", F.xxhash64("home", slot).alias("group")), "groups")
 
 
-def _links(texts: DataFrame, groups: DataFrame, shared: DataFrame) -> DataFrame:
-    """Links within groups and between all pairs of groups that can have any."""
+def _pairs(groups: DataFrame, shared: DataFrame) -> DataFrame:
+    """(left, right): all pairs of different groups that can have links."""
     matrix = (
         shared.join(groups, "doc_id")
         .groupBy("shingle", "group")
@@ -184,7 +201,7 @@ def _links(texts: DataFrame, groups: DataFrame, shared: DataFrame) -> DataFrame:
     sizes = f"100 * left_most >= {PERCENT} * right_least AND 100 * right_most >= {PERCENT} * left_least"
     # The smaller group is sent to the larger one.
     ordered = "(left_most, left_group) < (right_most, right_group)"
-    pairs = (
+    return (
         side("left").join(side("right"), "shingle")
         .where(f"left_group != right_group AND {enough} AND {sizes}")
         .select(
@@ -193,30 +210,90 @@ def _links(texts: DataFrame, groups: DataFrame, shared: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    # Texts travel, not their sets: they are a third of the size.
-    members = stored(
-        texts.join(groups, "doc_id").groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members")),
-        "members",
+
+
+def _links(texts: DataFrame, described: DataFrame, groups: DataFrame, shared: DataFrame) -> DataFrame:
+    """Links within groups and between all pairs of groups that can have any."""
+    sketches = stored(_members(described.select("doc_id", "n_shingles", "parity"), groups), "sketches")
+    near = stored(
+        _facing(sketches, _pairs(groups, shared)).mapInArrow(_near, "left bigint, right bigint, near array<bigint>"), "near"
     )
+    # Written first, so that Spark knows how few documents are left before it moves any text.
+    left = near.select(F.explode("near").alias("doc_id")).distinct()
+    left = stored(groups.join(left, "doc_id", "left_semi"), "opened")
+    # Texts travel, not their sets: they are a third of the size.
+    members = stored(_members(texts, left), "members")
+    return _facing(members, near.where("left != right"), near.where("left = right")).mapInArrow(_open, "a bigint, b bigint")
+
+
+def _members(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """(group, members): the rows of each group's documents."""
+    return rows.join(groups, "doc_id").groupBy("group").agg(F.collect_list(F.struct(*rows.columns)).alias("members"))
+
+
+def _facing(members: DataFrame, pairs: DataFrame, alone: DataFrame | None = None) -> DataFrame:
+    """The members of each pair of groups, and of each group in ``alone`` (by default, all) with itself."""
     named = lambda name: members.select(F.col("group").alias(name), F.col("members").alias(f"{name}_members"))
     across = pairs.join(named("left"), "left").join(named("right"), "right")
-    within = members.where("size(members) > 1").select(
-        F.col("members").alias("left_members"), F.col("members").alias("right_members")
-    )
-    both = across.select("left_members", "right_members").unionAll(within)
-    return both.mapInArrow(_open, "a bigint, b bigint")
+    if alone is not None:
+        members = members.join(alone.select(F.col("left").alias("group")), "group", "left_semi")
+    both = [F.col(source).alias(name) for source, name in (("group", "left"), ("group", "right"))]
+    both += [F.col("members").alias(f"{name}_members") for name in ("left", "right")]
+    columns = ["left", "right", "left_members", "right_members"]
+    return across.select(*columns).unionAll(members.where("size(members) > 1").select(*both))
+
+
+def _near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of groups with the documents whose sketches allow a link between them."""
+    for batch in batches:
+        pairs = []
+        for k in range(batch.num_rows):
+            left, right = (batch.column(name)[k].as_py() for name in ("left", "right"))
+            a, b = (batch.column(f"{name}_members")[k].values for name in ("left", "right"))
+            may = _may_link(a, b)
+            if left == right:
+                np.fill_diagonal(may, False)
+            if may.any():
+                ids = [x.field("doc_id").to_numpy()[may.any(axis=axis)] for x, axis in ((a, 1), (b, 0))]
+                pairs.append((left, right, np.unique(np.concatenate(ids))))
+        if pairs:
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*pairs), (pa.int64(), pa.int64(), pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays(columns, names=["left", "right", "near"])
+
+
+def _may_link(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+    """For each two documents, whether their sizes and sketches allow a link."""
+    sizes, other_sizes = (x.field("n_shingles").to_numpy() for x in (left, right))
+    sketches, others = ([np.frombuffer(p, np.uint64) for p in x.field("parity").to_pylist()] for x in (left, right))
+    most = (100 - PERCENT) * (sizes[:, None] + other_sizes)
+    may = (100 + PERCENT) * np.abs(sizes[:, None] - other_sizes) <= most
+    lengths, other_lengths = (np.array([len(x) for x in xs]) for xs in (sketches, others))
+    for n in np.unique(lengths):
+        for m in np.unique(other_lengths):
+            rows, columns = np.flatnonzero(lengths == n), np.flatnonzero(other_lengths == m)
+            block = np.ix_(rows, columns)
+            if may[block].any():
+                a, b = (_folded(x, min(n, m)) for x in ([sketches[i] for i in rows], [others[i] for i in columns]))
+                differ = np.stack([np.bitwise_count(b ^ one).sum(axis=1, dtype=np.int64) for one in a])
+                may[block] &= (100 + PERCENT) * differ <= most[block]
+    return may
+
+
+def _folded(sketches: list[np.ndarray], words: int) -> np.ndarray:
+    """Sketches of one length cut to ``words``: buckets that fall together add up."""
+    return np.bitwise_xor.reduce(np.stack(sketches).reshape(len(sketches), -1, words), axis=1)
 
 
 def _open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the documents of two groups: each linked document with the smallest it reaches."""
     for batch in batches:
         for k in range(batch.num_rows):
-            left, right = (_members(batch.column(f"{side}_members")[k]) for side in ("left", "right"))
+            left, right = (_sets(batch.column(f"{side}_members")[k]) for side in ("left", "right"))
             a, b = _linked(*left, *right)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _forest(left[0][a], right[0][b])], names=["a", "b"])
 
 
-def _members(group: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _sets(group: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids, sizes, and (shingle, member) sorted by shingle."""
     members = group.values
     member, shingles = shingle_sets(members.field("text"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratinglab.llm import jaccard_join
@@ -70,3 +72,19 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(3, "a b c d e f", "x"), (3, "a b c d e f", "x"), (None, "a b c d e f", "x")]
     got = jaccard_join.similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.component_id for r in got] == [3, 3, 3]
+
+
+def test_sketches_keep_every_link_and_settle_unlike_sets():
+    rng = np.random.default_rng(1)
+    new = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    base = new(600)
+    mixes = [(600, 0), (590, 5), (500, 10), (510, 30), (480, 0), (550, 60), (540, 70), (300, 300), (0, 500), (0, 3)]
+    sets = [np.concatenate([rng.choice(base, kept, replace=False), new(added)]) for kept, added in mixes]
+    sizes = np.array([len(x) for x in sets])
+    parity = jaccard_join._parities(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), sizes)
+    table = pa.StructArray.from_arrays([pa.array(sizes), parity], names=["n_shingles", "parity"])
+    may = jaccard_join._may_link(table, table)
+    both = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    linked = 100 * both >= 80 * (sizes[:, None] + sizes - both)
+    assert may[linked].all()
+    assert not may[:7, 7:].any()
