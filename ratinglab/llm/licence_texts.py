@@ -1,4 +1,10 @@
-"""Public licence texts and notices in full, by their SPDX names."""
+"""Public licence texts and notices in full, by their SPDX names.
+
+Long texts are files in ``licence_files``, named by their SPDX names.
+"""
+
+import re
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -71,6 +77,103 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
+BSD_UNIVERSITY = (BSD_TERMS + BSD_NAME_CLAUSE + BSD_DISCLAIMER).replace(
+    "the copyright holder nor the names", "the University nor the names"
+).replace("THE COPYRIGHT HOLDERS AND", "THE REGENTS AND").replace("THE COPYRIGHT HOLDER OR", "THE REGENTS OR")
+
+MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+GNU_NOTICE = """This {work} is free software; you can redistribute it and/or modify it
+under the terms of the GNU {kind} as published by the Free Software Foundation"""
+
+#: How the GNU notice goes on, by the ending of the SPDX name.
+GNU_VERSIONS = {
+    "or-later": ["; either version {v} of the License, or (at your option) any later version."],
+    "only": ["; version {v} of the License.", "; version {v}.", ", version {v}.", "; version {v} of the License only."],
+}
+
+#: GNU licences: start of the SPDX name, name in full, versions.
+GNU = [
+    ("GPL", "General Public License", ["1", "2", "3"]),
+    ("LGPL", "Lesser General Public License", ["2.1", "3"]),
+    ("LGPL", "Library General Public License", ["2"]),
+    ("AGPL", "Affero General Public License", ["3"]),
+]
+
+#: What one-line notices call a licence.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+}
+for _short, _long in [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version, _area in [("3.0", "Unported"), ("4.0", "International")]:
+        _full = f"Creative Commons {_long} {_version}"
+        NAMES[f"CC-{_short}-{_version}"] = [
+            f"CC {_short} {_version}", _full, f"{_full} License", f"{_full} {_area}", f"{_full} {_area} License"
+        ]
+for _start, _kind, _versions in GNU:
+    for _v in _versions:
+        _spdx = f"{_start}-{_v if '.' in _v else _v + '.0'}"
+        _names = [f"GNU {_kind}, version {_v}", f"GNU {_kind} v{_v}", f"GNU {_start} v{_v}", f"GNU {_start}, version {_v}", f"{_start}v{_v}", f"{_start} v{_v}", f"{_start}-{_v}"]
+        if "." not in _v:
+            _names += [f"{name}.0" for name in _names]
+        NAMES[f"{_spdx}-only"] = _names + [f"{name} only" for name in _names]
+        NAMES[f"{_spdx}-or-later"] = [
+            name + later for name in _names for later in (" or later", " or any later version", " or (at your option) any later version", "+")
+        ]
+
+#: What one-line notices begin with.
+LEADS = [
+    start + under
+    for start in (
+        "Licensed", "Released", "Distributed", "Available", "This work is licensed", "This project is licensed",
+        "This software is licensed", "This program is licensed", "This file is licensed", "This code is licensed",
+        "This work is released", "This project is released", "This software is released",
+    )
+    for under in (" under ", " under the ", " under the terms of the ")
+]
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    return [
+        (f"{start}-{v if '.' in v else v + '.0'}-{ending}", GNU_NOTICE.format(work=work, kind=kind) + text.format(v=v))
+        for start, kind, versions in GNU
+        for v in versions
+        for ending, texts in GNU_VERSIONS.items()
+        for text in texts
+        for work in ("program", "library", "software", "file", "package")
+    ]
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    folder = files("ratinglab.llm") / "licence_files"
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir() if file.name.endswith(".txt")]
+
+
+def _without_numbers(text: str) -> str:
+    return re.sub(r"(?m)^\d\. ", "", text)
+
+
 #: Pairs of SPDX name and text. A text is a whole licence or a notice that names one.
 KNOWN = [
     ("MIT", MIT),
@@ -81,11 +184,17 @@ KNOWN = [
     ("ISC", ISC),
     ("ISC", "ISC License\n\n" + ISC),
     ("BSD-2-Clause", BSD_TERMS + BSD_DISCLAIMER),
+    ("BSD-2-Clause", _without_numbers(BSD_TERMS + BSD_DISCLAIMER)),
     ("BSD-3-Clause", BSD_TERMS + BSD_NAME_CLAUSE + BSD_DISCLAIMER),
+    ("BSD-3-Clause", _without_numbers(BSD_TERMS + BSD_NAME_CLAUSE + BSD_DISCLAIMER)),
+    ("BSD-3-Clause", BSD_UNIVERSITY),
     ("Apache-2.0", APACHE_NOTICE),
+    ("MPL-2.0", MPL_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
+KNOWN += _long_texts() + _gnu_notices()
+KNOWN += [(licence, lead + name) for licence, names in NAMES.items() for name in names for lead in LEADS]
