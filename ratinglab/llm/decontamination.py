@@ -6,9 +6,12 @@ means a full match. Every passage of every document is a query. As in
 block-max WAND, a passage is dropped if the largest weights that its terms have
 anywhere can't reach the threshold; then only those blocks of items are opened
 whose own largest weights can. Items are classed by length, and passages are as
-long as the items that they are tested for. An item that passes is verified: the
-phrases of its question (its first part) and of its answer (the rest) must both
-occur in the passage.
+long as the items that they are tested for. An item that passes is verified by
+the phrases that occur in the passage. If the item has an answer, both question
+and answer must be there. Otherwise most of all its phrases must be, or most of
+its first part and most of the rest.
+
+Scripts that put no spaces between words are compared by characters.
 
 The index goes to the tasks in parts of at most ITEMS_PER_PART items, so its
 memory is bounded. Null or wordless documents match nothing, and null or
@@ -17,6 +20,7 @@ wordless items match no document. Items with equal texts are all reported.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -37,35 +41,44 @@ B = 0.75
 
 #: Share of an item's own BM25 weight that a passage must reach to be verified.
 LEAST_SCORE = 0.5
-#: Share of the phrases of question and answer that must occur.
+#: Share of the phrases of an item, or of both its question and answer, that must occur.
 LEAST_OVERLAP = 0.6
 PHRASE_WORDS = 3
 ANSWER_SHARE = 0.3
 
+#: Punctuation outside ASCII, which separates words.
+PUNCTUATION = re.compile("[\u00a0-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u2000-\u200b\u2010-\u205f\u3000-\u3004\u3008-\u3020\u3030\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+#: Characters of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, each a word.
+UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
 #: Lower case is applied first; everything in ASCII but letters and digits separates words.
 SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode().translate(SEPARATORS).split()
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", PUNCTUATION.sub(" ", text))
+    return text.encode().translate(SEPARATORS).split()
 
 
-def phrases(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    size = min(PHRASE_WORDS, len(words))
+def phrases(words: list[bytes], size: int = PHRASE_WORDS) -> set[tuple[bytes, ...]]:
+    size = min(size, len(words))
     return set(zip(*(words[k:] for k in range(size)), strict=False))
 
 
 class ItemIndex:
     """Postings of benchmark items in blocks, each with its largest weight."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.items = [(item_id, words) for item_id, text in items if (words := words_of(text))]
+    def __init__(self, items: list[tuple[int, str, str | None]]) -> None:
+        split = [(item_id, words_of(text), words_of(answer)) for item_id, text, answer in items]
+        # Id, all words, and how many of them are the answer.
+        self.items = [(item_id, text + answer, len(answer) if text else 0) for item_id, text, answer in split if text or answer]
         self.terms: dict[bytes, int] = {}
         # Items of similar length stand together, so that a block's bound is close to its items' scores.
         self.items.sort(key=lambda item: len(item[1]))
-        lengths = np.array([len(words) for _, words in self.items] or [1])
+        lengths = np.array([len(words) for _, words, _ in self.items] or [1])
         found: list[tuple[int, int, int]] = []
-        for at, (_, words) in enumerate(self.items):
+        for at, (_, words, _) in enumerate(self.items):
             for word, times in Counter(words).items():
                 found.append((self.terms.setdefault(word, len(self.terms)), at, times))
         found.sort()
@@ -90,7 +103,8 @@ class ItemIndex:
         # The last column stands for words that no item has.
         self._largest = np.zeros((len(self._lengths), n_terms + 1))
         np.maximum.at(self._largest, (class_of[item], term), weight)
-        self._parts = [_question_and_answer(words) for _, words in self.items]
+        self._parts = [_question_and_answer(words, answer) for _, words, answer in self.items]
+        self._whole = [None if answer else phrases(words) for _, words, answer in self.items]
 
     def matches(self, words: list[bytes]) -> Iterator[tuple[int, float, float, float]]:
         """(item, score, question overlap, answer overlap) of each item in a document, best passage first."""
@@ -113,10 +127,19 @@ class ItemIndex:
             yield (self.items[at][0], *found)
 
     def _verify(self, query: np.ndarray, near: list[bytes], best: dict[int, tuple[float, float, float]]) -> None:
-        """Keep the retrieved items whose question and answer are near the passage."""
+        """Keep the retrieved items that are near the passage."""
+        near_phrases: dict[int, set] = {}
+
+        def share(part: set) -> float:
+            size = len(next(iter(part)))
+            if size not in near_phrases:
+                near_phrases[size] = phrases(near, size)
+            return len(part & near_phrases[size]) / len(part)
+
         for at, score in self._retrieve(query):
-            question, answer = (len(part & phrases(near)) / len(part) for part in self._parts[at])
-            if min(question, answer) >= LEAST_OVERLAP:
+            question, answer = map(share, self._parts[at])
+            whole = self._whole[at]
+            if min(question, answer) >= LEAST_OVERLAP or (whole and share(whole) >= LEAST_OVERLAP):
                 best[at] = max(best.get(at, (0.0, 0.0, 0.0)), (score, question, answer))
 
     def _retrieve(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
@@ -133,19 +156,23 @@ class ItemIndex:
             yield int(at), float(scores[at])
 
 
-def _question_and_answer(words: list[bytes]) -> tuple[set, set]:
-    cut = len(words) - max(min(PHRASE_WORDS, len(words)), round(ANSWER_SHARE * len(words)))
+def _question_and_answer(words: list[bytes], answer: int) -> tuple[set, set]:
+    """Phrases of both parts; without an answer, the last words stand for it."""
+    cut = len(words) - (answer or max(min(PHRASE_WORDS, len(words)), round(ANSWER_SHARE * len(words))))
     return phrases(words[:cut] or words), phrases(words[cut:])
 
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row for each document of ``docs`` (doc_id, text) and item of ``items`` (item_id, text) in it.
+    """One row for each document of ``docs`` (doc_id, text) and item of ``items`` in it.
+
+    Items have item_id, text, and maybe answer.
 
     Returns doc_id, item_id, score (share of the item's BM25 weight) and the
     shares of question and answer phrases found.
     """
     spark = docs.sparkSession
-    items = items.where("text IS NOT NULL").select("item_id", "text").distinct()
+    answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")
+    items = items.where("text IS NOT NULL").select("item_id", "text", answer.alias("answer")).distinct()
     parts = max(1, -(-items.count() // ITEMS_PER_PART))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     columns = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]

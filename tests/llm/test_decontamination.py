@@ -32,3 +32,26 @@ def test_odd_rows(spark):
     assert sorted(found) == [(1, 1), (1, 4), (5, 1), (5, 1), (5, 4), (5, 4)]
     assert search.find_contamination(docs.limit(0), items).collect() == []
     assert search.find_contamination(docs, items.limit(0)).collect() == []
+
+
+def test_partial_copies_and_scripts_without_spaces(spark):
+    words = [f"word{k}" for k in range(40)]
+    chinese = "维德尔老城中间流过的是哪一条河流答案是缓慢的琥珀河"
+    question = "Which river runs through the old town of Verdell, past the mill and the market?"
+    items = spark.createDataFrame(
+        [(1, " ".join(words), None), (2, " ".join(words[:16])[::-1], None), (3, chinese, None), (4, question, "The Amber"), (5, "quick zebra", None)],
+        "item_id bigint, text string, answer string",
+    )
+    changed = " ".join(words[:16])[::-1].split()
+    changed[13] = "other"
+    rows = [
+        (1, "Before it " + " ".join(words[:35]) + " and after it."),
+        (2, "Before it " + " ".join(changed) + " and after it."),
+        (3, "他们问：" + chinese[:12] + "，" + chinese[12:] + "。然后大家都回家了"),
+        (4, question + " It is the Amber."),
+        (5, question + " Nobody can say."),
+        (6, "There a quick zebra ran."),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(row.doc_id, row.item_id) for row in search.find_contamination(docs, items).collect()}
+    assert found == {(1, 1), (2, 2), (3, 3), (4, 4), (6, 5)}
