@@ -1,7 +1,7 @@
 """Labelled findings that the secret classifier is trained on.
 
 All strings are made up from a seeded random generator: credentials in public
-formats and in assignments, and what scanners mistake for them: commit hashes,
+formats, in assignments and in URLs, private keys, and what scanners mistake for them: commit hashes,
 identifiers, placeholders, file names, long words, card and phone numbers.
 """
 
@@ -56,4 +56,17 @@ def labelled_findings(count: int = 4000, seed: int = 11) -> list[Finding]:
         found, lead = secret() if k % 2 else other()
         folder = rng.choice(["src", "lib", "web", "app", "conf"]) if k % 2 or k % 4 else rng.choice(["tests", "docs", "examples"])
         rows.append((found, f"{words(5)} {lead}", f" {words(4)}", f"{folder}/{word()}", k % 2))
+
+    for k in range(count // 10):
+        kind = rng.choice(["RSA PRIVATE KEY", "PRIVATE KEY", "EC PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+        body = "\n".join(pick(ALNUM + "+/", 64) for _ in range(rng.randint(0, 30)))
+        folder = rng.choice(["src", "conf", "tests", "docs"])
+        key = f"-----BEGIN {kind}-----\n{body}" + rng.choice(["", f"\n-----END {kind}-----"])
+        rows.append((key, f"{words(5)} ", f" {words(4)}", f"{folder}/{word()}", 1))
+        scheme = rng.choice(["postgres", "mysql", "https", "redis", "amqp", "mongodb"])
+        around = f"{words(3)} {rng.choice(['', 'url=', 'url: '])}{scheme}://", f"@{word()}/{word()} {words(3)}"
+        password = rng.choice([word() + word(), pick(ALNUM, rng.randint(6, 24)), word() + pick(string.digits, 3)])
+        rows.append((f"{rng.choice([word(), 'admin', 'root', ''])}:{password}", *around, f"{folder}/{word()}", 1))
+        placeholder = rng.choice(["user:password", "username:password", "user:pass", "name:secret", "<user>:<password>", "user:xxxxxxxx"])
+        rows.append((placeholder, *around, f"{folder}/{word()}", 0))
     return rows

@@ -1,7 +1,8 @@
 """Find credentials in texts, with a random forest against false positives.
 
-Patterns propose candidates generously: provider formats, values assigned to
-names like ``password``, and long strings that mix letters and digits. A random
+Patterns propose candidates generously: provider formats, private keys, user and
+password in URLs, values assigned to names like ``password``, and long strings
+that mix letters and digits. A random
 forest, trained on labelled findings, then judges each by its length, character
 transitions, the share covered by dictionary words, the path of the text and
 the words next to it.
@@ -29,15 +30,31 @@ LEAST_PROBABILITY = 0.5
 CONTEXT = 48
 MASK = "[secret]"
 
+#: A private key up to its END line; if that is missing, as far as headers and encoded lines go.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\[nr])*(?:[A-Za-z][A-Za-z-]*: [^\n]*|[A-Za-z0-9+/=]{16,}))*(?:\s+[A-Za-z0-9+/=]+\s*\Z)?)"
+)
+IN_URL = r"(?<=://)[^\s/:@\"'<>]*:[^\s/\"'<>]+(?=@[^\s@])"
+
 PROVIDER_FORMATS = [
     r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     r"(?<![A-Za-z0-9])gh[pousr]_[A-Za-z0-9]{36}",
     r"(?<![A-Za-z0-9])AIza[A-Za-z0-9_-]{35}",
     r"(?<![A-Za-z0-9])xox[abprs]-[A-Za-z0-9-]{20,}",
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?",
+    PRIVATE_KEY,
+    IN_URL,
 ]
-ASSIGNED = r"(?i:password|passwd|secret|token|api_?key|access_?key|pwd)[\"']?\s*[:=]\s*[\"']?([^\s\"',;]{8,})"
-MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: The other patterns leave URLs with a password to IN_URL.
+ASSIGNED = (
+    r"(?i:password|passwd|secret|token|api_?key|access_?key|pwd)[\"']?\s*[:=]\s*[\"']?"
+    r"(?![A-Za-z][A-Za-z0-9+.-]*://[^\s/:@]*:[^\s/]+@|-----BEGIN )([^\s\"',;]{8,})"
+)
+MIXED = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])(?!//[^\s/:@]*:[^\s/]+@)"
+    r"[A-Za-z0-9+/_-]{20,}={0,2}"
+)
 CANDIDATE = re.compile("|".join([*PROVIDER_FORMATS, ASSIGNED, MIXED]))
 
 DICTIONARY = re.compile(
@@ -66,7 +83,7 @@ def features(found: str, before: str, after: str, path: str) -> list[float]:
         kinds.count("o") / n,
         entropy,
         sum(len(word) for word in DICTIONARY.findall(found.lower())) / n,
-        float(bool(re.match("AKIA|gh[pousr]_|AIza|xox|-----BEGIN", found))),
+        float(bool(re.match("AKIA|gh[pousr]_|AIza|xox|-----BEGIN", found)) or (before.endswith("://") and after[:1] == "@")),
         float(bool(SECRET_WORDS.search(before[-24:]))),
         float(bool(HASH_WORDS.search(before[-24:]))),
         float(bool(re.search(r"[:=]\s*[\"']?$", before))),
@@ -117,8 +134,9 @@ def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel) -> Da
         find_secrets(docs, forest)
         .where("is_secret")
         .groupBy(F.col("doc_id").alias("secret_id"))
-        .agg(F.sort_array(F.collect_set("found"), asc=False).alias("secrets_found"))
+        .agg(F.sort_array(F.collect_set(F.struct(F.length("found"), "found")), asc=False)["found"].alias("secrets_found"))
     )
+    # The longest go first, as a shorter one may be part of them.
     masked = F.aggregate("secrets_found", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
     joined = docs.join(secrets, docs["doc_id"].eqNullSafe(F.col("secret_id")), "left")
     text = F.when(F.col("secrets_found").isNull(), docs["text"]).otherwise(masked)
