@@ -71,7 +71,8 @@ def neighbour_graph(units: np.ndarray) -> np.ndarray:
     for start in range(0, len(units), 1000):
         near = units[start : start + 1000] @ units.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -2
-        rows.append(np.argpartition(-near, count - 1, axis=1)[:, :count])
+        # A view would keep every row's full order in memory.
+        rows.append(np.argpartition(-near, count - 1, axis=1)[:, :count].copy())
     return np.vstack(rows)
 
 
