@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.llm import decontamination, jaccard_join, licences, nearest_vectors, piece_tokens, repeated_strings, secrets, sharding, toxicity, warc
+from ratinglab.llm import decontamination, jaccard_join, licences, nearest_vectors, piece_tokens, repeated_strings, secrets, sharding, simhash, toxicity, warc, whitening
 from ratinglab.llm.storage import new_folder
 from ratinglab.sources.tables import read_table
 
@@ -128,3 +128,24 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors_of_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, by id."""
     return nearest_vectors.nearest(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The leading whitened components of every vector, one row each, with how well the fit holds."""
+    rows = whitening.whiten(read_table(spark, source_dir, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits at most."""
+    groups = simhash.similar_groups(read_table(spark, source_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
