@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ratinglab.operators import factorization as fx
 from ratinglab.plans import inputs
 from ratinglab.sources.archives import read_archive_members
+from ratinglab.sources.releases import parse_release_movies, parse_release_ratings
+from ratinglab.sources.text_files import read_text_files
 from ratinglab.sources.triplets import read_triplets, write_triplets
 
 
@@ -78,3 +80,42 @@ def test_archive_members_are_read_as_lines(spark):
         ("one.zip", 2, "5::6::7::8\r"),
         ("two.zip", 1, "9::9::9::9"),
     ]
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark):
+    base = tempfile.mkdtemp(prefix="ratinglab-text-")
+    files = {"a.txt": [f"line {i} " + "x" * (i % 50) for i in range(1, 3001)], "b.dat": ["one", "", "three\r"], "c.md": ["not read"]}
+    for name, lines in files.items():
+        with open(os.path.join(base, name), "w", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_text_files(spark, base)
+        assert read.select(F.spark_partition_id()).distinct().count() > 5
+        rows = read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in rows)
+    assert got == [(name, i, line) for name in ("a.txt", "b.dat") for i, line in enumerate(files[name], 1)]
+
+
+def test_members_longer_than_a_batch_keep_their_numbers(spark):
+    base = tempfile.mkdtemp(prefix="ratinglab-zip-")
+    lines = [f"{i}::{i}" for i in range(1, 5001)]
+    with zipfile.ZipFile(os.path.join(base, "one.zip"), "w") as z:
+        z.writestr("deep/long.dat", "\n".join(lines))
+        z.writestr("empty.dat", "")
+    got = read_archive_members(spark, base, batch_bytes=1000).orderBy("line_no").collect()
+    assert [(r.member, r.line_no, r.line) for r in got] == [("deep/long.dat", i, line) for i, line in enumerate(lines, 1)]
+
+
+def test_release_lines_keep_their_text(spark):
+    # Made-up catalogue and rating lines.
+    movies = ["7::Old::x", "7::A::B::C|D", "8:: T ::", "no id::x::y", "9"]
+    ratings = ["1::7::3.5::10", "1::8::::", "2::6::x::5", ""]
+    table = lambda lines: spark.createDataFrame([("f", i, x) for i, x in enumerate(lines, 1)], "source_file STRING, line_no BIGINT, line STRING")
+    assert sorted(parse_release_movies(table(movies)).collect()) == [(7, "A", "B::C|D"), (8, " T ", ""), (9, "", "")]
+    assert [tuple(r)[2:] for r in parse_release_ratings(table(ratings)).collect()] == [
+        (1, 7, 3.5, 10), (1, 8, None, None), (2, 6, None, 5), (None, None, None, None)
+    ]
