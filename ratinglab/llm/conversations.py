@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.sorted_groups import runs, whole_groups
+from ratinglab.functions.batches import runs, whole_groups
 
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 COST = {DELETE: 2, INSERT: 5, KEEP: 0, REROLE: 1}

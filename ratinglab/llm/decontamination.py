@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.text_arrays import ranges, slices
+from ratinglab.functions.batches import ranges
+from ratinglab.llm.text_arrays import slices
 
 ITEMS_PER_PART = 50_000
 ITEMS_PER_BLOCK = 16

@@ -36,10 +36,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.functions.batches import ranges
 from ratinglab.llm.components import connected_components
 from ratinglab.llm.shared_keys import rows_with_shared_key
 from ratinglab.llm.storage import stored
-from ratinglab.llm.text_arrays import SubstringHashes, distinct_rows, flat_bytes, mix, ranges, signed, slices
+from ratinglab.llm.text_arrays import SubstringHashes, distinct_rows, flat_bytes, mix, signed, slices
 
 SHINGLE_WORDS = 5
 PERCENT = 80
