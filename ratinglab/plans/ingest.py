@@ -7,6 +7,7 @@ Tables written under the warehouse folder:
 * ``movie_deliveries``   kept catalogue lines; ``movie_rejects`` the others
 * ``catalogue``          the movie catalogue after the upsert
 * ``ratings_current``    one current rating per (user, movie) after the upsert
+* ``partner_ratings``    lines of files that are delivered again, by delivery
 
 Appends are keyed by ``(source_file, line_no)``: a re-run, or a file
 delivered again, adds nothing that is already there.
@@ -18,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab.operators.file_versions import latest_deliveries, load_deliveries, stored_rows
 from ratinglab.operators.merge import merge_catalogue, merge_ratings
 from ratinglab.plans import inputs
 from ratinglab.sources import deliveries, tables
@@ -70,6 +72,23 @@ def quarantine_rating_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.invalid_ratings(_ingest(spark, source_dir)).select(*LINE_KEY, "line", "reason")
 
 
+def load_redelivered(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Bring ``table`` up to date with delivered files, and return what the latest deliveries of ``lines`` hold.
+
+    Every line has its parsed values or the ``reason`` why it is invalid.
+    """
+    columns = [*LINE_KEY, "received_at", "line", "user_id", "movie_id", "rating", "ts", "reason"]
+    load_deliveries(lines, table, lambda new: deliveries.parse_rating_lines(new).select(columns))
+    return stored_rows(spark, table, latest_deliveries(lines))
+
+
+def rating_lines_redelivered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid ratings of partners' files, each file counting once, as last delivered."""
+    lines = tables.read_table(spark, source_dir, "rating_file_deliveries")
+    rows = load_redelivered(spark, lines, inputs.output_dir(spark, source_dir, "partner_ratings"))
+    return rows.where("reason IS NULL").select(*LINE_KEY, "received_at", "user_id", "movie_id", "rating", "ts")
+
+
 # First arrival of each delivered line, its text without one trailing CR,
 # and its fields split at '::' and trimmed.
 _RATING_LINES_CTE = r"""
@@ -98,6 +117,14 @@ INGEST_RATING_LINES_SQL = (
     "WITH " + _RATING_LINES_CTE + "\nSELECT source_file, line_no, user_id, movie_id, rating, ts FROM ok"
 )
 
+# Lines of each file's last delivery, in place of first arrivals.
+RATING_LINES_REDELIVERED_SQL = (
+    "WITH l AS (SELECT * FROM rating_file_deliveries"
+    + " QUALIFY received_at = max(received_at) OVER (PARTITION BY source_file)),"
+    + _RATING_LINES_CTE.split("GROUP BY source_file, line_no),")[1]
+    + "\nSELECT source_file, line_no, received_at, user_id, movie_id, rating, ts FROM ok"
+)
+
 QUARANTINE_RATING_LINES_SQL = (
     "WITH " + _RATING_LINES_CTE + "\nSELECT source_file, line_no, line, reason FROM v WHERE reason IS NOT NULL"
 )

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.functions import FOLD_TEST, FOLD_VALIDATION
+from ratinglab.functions import FOLD_TEST, FOLD_VALIDATION, utc_year
+from ratinglab.operators import backtest
 from ratinglab.operators.effects import (
     AdditiveEffects,
     best_of,
@@ -24,7 +25,8 @@ from ratinglab.operators.effects import (
 )
 from ratinglab.plans import inputs
 from ratinglab.plans.records import record_score
-from ratinglab.plans.sql_fragments import FOLDED_FEATURES_CTE, PENALTY_GRID_CTE
+from ratinglab.plans.sql_fragments import FOLDED_FEATURES_CTE, PENALTY_GRID_CTE, UTC_YEAR_EXPR
+from ratinglab.sources import tables
 
 FIXED_PENALTY = 4.5
 
@@ -315,6 +317,36 @@ LEFT JOIN bg ON r.tagset IS NOT DISTINCT FROM bg.tagset
 WHERE r.fold = 'validation'"""
 )
 
+
+def yearly_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the fixed-penalty model per year, each year predicted from all earlier ones."""
+    rows = inputs.with_attributes(inputs.usable(spark, source_dir), tables.movies(spark, source_dir))
+    rows = rows.select("user_id", "movie_id", "tagset", "rating", utc_year("ts").alias("year"))
+    return backtest.yearly_backtest(rows, FIXED_PENALTY)
+
+
+YEARLY_BACKTEST_SQL = (
+    "WITH "
+    + FOLDED_FEATURES_CTE
+    + f""",
+y AS (SELECT *, {UTC_YEAR_EXPR} AS year FROM r),
+e AS (SELECT a.year AS till, y.* FROM (SELECT DISTINCT year FROM y) a JOIN y ON y.year < a.year),
+means AS (SELECT till, avg(rating) AS mu, count(*) AS n_train FROM e GROUP BY till),
+bm AS (SELECT till, movie_id, sum(rating - mu) / (count(*) + 4.5) AS b FROM e JOIN means USING (till) GROUP BY till, movie_id),
+bu AS (SELECT till, user_id, sum(rating - mu - bm.b) / (count(*) + 4.5) AS b
+       FROM e JOIN means USING (till) JOIN bm USING (till, movie_id) GROUP BY till, user_id),
+bg AS (SELECT till, tagset, sum(rating - mu - bm.b - bu.b) / (count(*) + 4.5) AS b
+       FROM e JOIN means USING (till) JOIN bm USING (till, movie_id) JOIN bu USING (till, user_id) GROUP BY till, tagset),
+p AS (SELECT y.year, n_train, rating - means.mu AS off, rating - (means.mu + bm.b + bu.b + bg.b) AS err
+      FROM y LEFT JOIN means ON means.till = year
+      LEFT JOIN bm ON bm.till = year AND bm.movie_id = y.movie_id
+      LEFT JOIN bu ON bu.till = year AND bu.user_id = y.user_id
+      LEFT JOIN bg ON bg.till = year AND bg.tagset IS NOT DISTINCT FROM y.tagset)
+SELECT year, coalesce(max(n_train), 0) AS n_train, count(*) AS n_total, count(err) AS n_scored,
+       sqrt(avg(err * err)) AS rmse, sqrt(avg(CASE WHEN err IS NOT NULL THEN off * off END)) AS mean_rmse
+FROM p GROUP BY year"""
+)
+
 # Leaderboard order: the fitting order of the study.
 LEADERBOARD_ORDER = (
     ("mean", []),

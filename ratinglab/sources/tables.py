@@ -18,6 +18,7 @@ SCHEMAS = {
     "movies": MOVIES_SCHEMA,
     "rating_lines": LINES_SCHEMA,
     "movie_lines": LINES_SCHEMA,
+    "rating_file_deliveries": LINES_SCHEMA,
 }
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("ratings", "movies", "rating_lines", "movie_lines")
+TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "rating_file_deliveries")
 
 
 def run_sql(source_dir: str, sql: str) -> pd.DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglab.operators.backtest import yearly_backtest
 from ratinglab.operators.effects import AdditiveEffects, penalty_curve, score
 from ratinglab.plans import inputs
 
@@ -89,3 +90,13 @@ def test_single_bias_shrinks_as_penalty_grows(spark, sf_small):
     high = AdditiveEffects(["movie_id"], penalty=5.0).fit(train).table("movie_id")
     joined = low.alias("a").join(high.alias("b"), "movie_id")
     assert joined.where(F.abs(F.col("b.bias")) > F.abs(F.col("a.bias")) + 1e-12).count() == 0
+
+
+def test_later_ratings_change_no_earlier_year(spark):
+    rows = [(u, m, f"g{m % 2}" if m else None, float(1 + (u * m + y) % 5), 2000 + y) for u in range(6) for m in range(4) for y in range(3) if (u + m + y) % 3]
+    table = lambda r: spark.createDataFrame(r, "user_id BIGINT, movie_id BIGINT, tagset STRING, rating DOUBLE, year INT")
+    yearly = lambda r: {row.year: tuple(row)[1:] for row in yearly_backtest(table(r), 4.5).collect()}
+    before, after = yearly(rows), yearly([*rows, *((u, 9, "g1", 1.0, 2003) for u in range(9))])
+    assert sorted(after) == [2000, 2001, 2002, 2003]
+    assert all(after[year] == pytest.approx(result) for year, result in before.items())
+    assert before[2000] == (0, sum(r[4] == 2000 for r in rows), 0, None, None) and before[2002][2] > 0

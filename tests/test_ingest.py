@@ -9,7 +9,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from ratinglab.operators import file_versions
 from ratinglab.operators.merge import merge_catalogue, merge_ratings
+from ratinglab.plans import ingest
 from ratinglab.plans.ingest import ingest_rating_deliveries
 from ratinglab.sources import deliveries
 from ratinglab.streaming import ingest as stream
@@ -108,3 +110,30 @@ def test_stream_totals_continue_after_restart(spark):
 def test_parse_keeps_repeated_lines_at_other_numbers(spark):
     parsed = deliveries.parse_rating_lines(spark.createDataFrame(FIRST, LINES_SCHEMA))
     assert parsed.where(F.col("reason").isNull()).count() == 3
+
+
+def _delivery(spark, name, day, lines):
+    rows = [(name, i, f"2008-01-{day:02d} 00:00:00", line) for i, line in enumerate(lines, 1)]
+    table = spark.createDataFrame(rows, "source_file STRING, line_no BIGINT, received_at STRING, line STRING")
+    return table.withColumn("received_at", F.col("received_at").cast("timestamp"))
+
+
+def test_files_count_as_last_delivered(spark, scratch_dir):
+    # Made-up deliveries: the second of file a is corrected and shorter, the third broken in one line.
+    first, second = ["1::1::3::5", "1::2::3::5", "1::3::3::5"], ["1::1::4::5", "1::3::3::5"]
+    a1, a2, a3 = (_delivery(spark, "a", day, lines) for day, lines in ((1, first), (2, second), (3, ["1::1::4::5", "1::3::x::5"])))
+    b = _delivery(spark, "b", 1, ["2::1::3::5"])
+    table = f"{scratch_dir}/redelivered"
+    rows = lambda df: sorted((r.source_file, r.line_no, r.received_at.day, r.movie_id, r.rating, r.reason) for r in df.collect())
+    held = ingest.load_redelivered(spark, a2.unionAll(b).unionAll(a1), table)
+    expected = [("a", 1, 2, 1, 4.0, None), ("a", 2, 2, 3, 3.0, None), ("b", 1, 1, 1, 3.0, None)]
+    assert rows(held) == expected
+    loads = spark.read.parquet(f"{table}/rows").select("load").distinct()
+    before = loads.count()
+    assert rows(ingest.load_redelivered(spark, b.unionAll(a1).unionAll(a2), table)) == expected
+    assert loads.count() == before
+    ingest.load_redelivered(spark, a3, table)
+    assert rows(file_versions.stored_rows(spark, table)) == [
+        ("a", 1, 3, 1, 4.0, None), ("a", 2, 3, None, None, "bad_number"), ("b", 1, 1, 1, 3.0, None)
+    ]
+    assert rows(held) == expected
