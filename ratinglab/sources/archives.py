@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 ARCHIVE_LINES_SCHEMA = "archive STRING, member STRING, line_no BIGINT, line STRING"
 BATCH_BYTES = 8 << 20
 TASKS_PER_CORE = 4
+#: An archive of this size has no members.
+EMPTY_ARCHIVE_BYTES = 22
 
 
 def _opener():
@@ -90,7 +92,8 @@ def read_archive_members(
 ) -> DataFrame:
     """One row per line of each matching member: archive path, member name, 1-based line number, text."""
     listed = spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).option("recursiveFileLookup", "true")
-    members = listed.load(path).select("path").mapInArrow(_members(member_glob), "archive STRING, member STRING")
+    filled = listed.load(path).where(F.col("length") > EMPTY_ARCHIVE_BYTES)
+    members = filled.select("path").mapInArrow(_members(member_glob), "archive STRING, member STRING")
     # A number of partitions, given by hand, isn't reduced for the few bytes that names take.
     tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     dealt = members.repartition(tasks, F.xxhash64("archive", "member"))

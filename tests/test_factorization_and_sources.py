@@ -106,6 +106,7 @@ def test_members_longer_than_a_batch_keep_their_numbers(spark):
     with zipfile.ZipFile(os.path.join(base, "one.zip"), "w") as z:
         z.writestr("deep/long.dat", "\n".join(lines))
         z.writestr("empty.dat", "")
+    zipfile.ZipFile(os.path.join(base, "nothing.zip"), "w").close()
     got = read_archive_members(spark, base, batch_bytes=1000).orderBy("line_no").collect()
     assert [(r.member, r.line_no, r.line) for r in got] == [("deep/long.dat", i, line) for i, line in enumerate(lines, 1)]
 
