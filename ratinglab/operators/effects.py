@@ -10,10 +10,7 @@ prediction is null and RMSE skips the row.
 All fits are grouped aggregations (combined map-side, so a hot movie costs one
 partial row per task) followed by left joins of the bias tables; the one-row
 mean enters as a scalar subquery, computed once and used as a constant.
-
-``penalty_curve`` scores a whole grid of penalties in one pass: every key
-carries an array with one bias per penalty, the tables are joined once and the
-squared errors of all penalties are summed in a single aggregate.
+Scores that need no single predictions come from ``effect_scores``.
 """
 
 from __future__ import annotations
@@ -24,8 +21,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.functions import PENALTY_GRID
-
 # Keys that can be null (title without a year, movie missing from the
 # catalogue); they are matched with null equal to null.
 NULLABLE_KEYS = frozenset({"year_diff", "year_released", "tagset"})
@@ -142,131 +137,3 @@ def score(predicted: DataFrame, label: str = "rating", prediction: str = "predic
         F.count(p).alias("n_scored"),
         F.count(F.lit(1)).alias("n_total"),
     )
-
-
-def _grid_sql(grid: Sequence[float]) -> str:
-    return "array(" + ", ".join(f"CAST({float(g)!r} AS DOUBLE)" for g in grid) + ")"
-
-
-def penalty_curve(
-    train: DataFrame,
-    test: DataFrame,
-    keys: Sequence[str],
-    grid: Sequence[float] = PENALTY_GRID,
-) -> DataFrame:
-    """Test RMSE of sequential effects for every penalty of ``grid``.
-
-    Each key's table holds an array of ``len(grid)`` biases, so the train rows
-    are grouped once per key and the test rows are scored once for the whole
-    grid (see ``grid_scores``). Returns ``penalty, rmse, n_scored, is_best``;
-    the best row has the least RMSE rounded to 10 decimals, ties going to the
-    smaller penalty.
-    """
-    chains = [tuple(keys[: i + 1]) for i in range(len(keys))]
-    curve = grid_scores(train, test, {"curve": (chains, True)}, grid)["curve"]
-    best = best_of(curve)[0]
-    rows = [(p, r, n, p == best) for p, r, n in curve]
-    return train.sparkSession.createDataFrame(rows, "penalty DOUBLE, rmse DOUBLE, n_scored BIGINT, is_best BOOLEAN")
-
-
-def mark_best(curve: DataFrame, metric: str = "rmse", param: str = "penalty") -> DataFrame:
-    """Flag the one row with the least metric (rounded to 10 decimals).
-
-    Ties go to the smaller parameter and a null metric never wins. The winner
-    is found by a global ``min`` over a struct, a one-row aggregate that is
-    read back as a scalar subquery, so no single-partition window is needed.
-    """
-    rank_key = F.struct(
-        F.col(metric).isNull().alias("missing"),
-        F.round(F.col(metric), 10).alias("rounded"),
-        F.col(param).alias("param"),
-    )
-    best = curve.agg(F.min(rank_key).alias("_best")).select(F.col("_best.param").alias("_best_param"))
-    return (
-        curve.withColumn("_best_param", best.scalar())
-        .withColumn("is_best", F.col(param) == F.col("_best_param"))
-        .select(param, metric, "n_scored", "is_best")
-    )
-
-
-def best_penalty(curve: DataFrame) -> float:
-    """The penalty flagged best (a one-row read of a grid-sized table)."""
-    return float(curve.where("is_best").select("penalty").first()[0])
-
-
-def _prefix_tables(train: DataFrame, mu: DataFrame, prefixes, grid_sql: str, k: int) -> dict:
-    """Bias-array tables for key chains; a chain's table is fitted after its prefix's tables."""
-    rows = with_mean(train, mu)
-    tables: dict[tuple[str, ...], DataFrame] = {}
-    for prefix in sorted(set(prefixes), key=len):
-        key = prefix[-1]
-        parents = [prefix[: i + 1] for i in range(len(prefix) - 1)]
-        fit_rows = rows
-        names = []
-        for j, parent in enumerate(parents):
-            name = f"_p{j}"
-            fit_rows = attach(fit_rows, tables[parent], parent[-1], "biases", name)
-            names.append(name)
-        if not names:
-            agg = fit_rows.groupBy(key).agg(F.expr("count(1) AS _n"), F.expr("sum(rating - mu) AS _s"))
-            table = agg.selectExpr(key, f"transform({grid_sql}, l -> _s / (_n + l)) AS biases")
-        else:
-            sums = [
-                F.expr(f"sum(rating - mu{''.join(f' - {n}[{i}]' for n in names)}) AS _s{i}") for i in range(k)
-            ]
-            agg = fit_rows.groupBy(key).agg(F.expr("count(1) AS _n"), *sums)
-            s_array = "array(" + ", ".join(f"_s{i}" for i in range(k)) + ")"
-            table = agg.selectExpr(key, f"zip_with({s_array}, {grid_sql}, (s, l) -> s / (_n + l)) AS biases")
-        tables[prefix] = table
-    return tables
-
-
-def grid_scores(
-    train: DataFrame,
-    test: DataFrame,
-    models: dict[str, tuple[list[tuple[str, ...]], bool]],
-    grid: Sequence[float] = PENALTY_GRID,
-) -> dict[str, list[tuple[float, float | None, int]]]:
-    """Test scores of many additive models in one pass over the test rows.
-
-    ``models`` maps a name to ``(chains, sweep)``: the prediction is mu plus
-    the biases of each chain, where a chain ``(k1, ..., ki)`` is the table of
-    ``ki`` fitted sequentially after ``k1 .. k(i-1)``; an empty list is the
-    mean model. With ``sweep`` every penalty of ``grid`` is scored, otherwise
-    only the first. Tables shared by several models (a prefix of a longer
-    chain, or a single-key table used by an independent sum) are fitted once,
-    and all squared errors are summed in one aggregate. Returns, per model,
-    ``(penalty, rmse, n_scored)`` rows; only these numbers reach the driver.
-    """
-    grid = [float(g) for g in grid]
-    grid_sql = _grid_sql(grid)
-    k = len(grid)
-    mu = training_mean(train)
-    prefixes = {c for chains, _ in models.values() for c in chains}
-    prefixes |= {c[: i + 1] for c in list(prefixes) for i in range(len(c))}
-    tables = _prefix_tables(train, mu, prefixes, grid_sql, k)
-    scored = with_mean(test, mu)
-    column = {}
-    for i, prefix in enumerate(sorted(tables, key=lambda p: (len(p), p))):
-        column[prefix] = f"_t{i}"
-        scored = attach(scored, tables[prefix], prefix[-1], "biases", column[prefix])
-    aggs = [F.expr("count(1) AS _total")]
-    for m, (name, (chains, sweep)) in enumerate(models.items()):
-        for j in range(k if sweep else 1):
-            pred = "mu" + "".join(f" + {column[c]}[{j}]" for c in chains)
-            aggs.append(F.expr(f"sum((rating - ({pred})) * (rating - ({pred}))) AS _m{m}_{j}"))
-        aggs.append(F.expr(f"count(mu{''.join(f' + {column[c]}[0]' for c in chains)}) AS _m{m}_n"))
-    row = scored.agg(*aggs).first()
-    out = {}
-    for m, (name, (chains, sweep)) in enumerate(models.items()):
-        n = row[f"_m{m}_n"]
-        out[name] = [
-            (grid[j], (row[f"_m{m}_{j}"] / n) ** 0.5 if n else None, n) for j in range(k if sweep else 1)
-        ]
-    out["_total"] = row["_total"]
-    return out
-
-
-def best_of(curve: list[tuple[float, float | None, int]]) -> tuple[float, float | None, int]:
-    """The row with the least RMSE rounded to 10 decimals; ties to the smaller penalty."""
-    return min(curve, key=lambda r: (r[1] is None, round(r[1], 10) if r[1] is not None else 0.0, r[0]))

@@ -15,25 +15,18 @@ delivered again, adds nothing that is already there.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.operators.file_versions import latest_deliveries, load_deliveries, stored_rows
 from ratinglab.operators.merge import merge_catalogue, merge_ratings
 from ratinglab.plans import inputs
+from ratinglab.plans.records import read_if_exists
 from ratinglab.sources import deliveries, tables
 from ratinglab.workspace import run_folder
 from ratinglab.sources.deliveries import LINE_KEY
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key=LINE_KEY) -> None:
     """Append the rows whose key is not yet in the table at ``path``."""
     existing = read_if_exists(spark, path)

@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions import FOLD_TEST, FOLD_VALIDATION, utc_year
 from ratinglab.operators import backtest
-from ratinglab.operators.effects import (
-    AdditiveEffects,
-    best_of,
-    best_penalty,
-    grid_scores,
-    penalty_curve,
-    score,
-    training_mean,
-)
+from ratinglab.operators import effect_scores as scores
+from ratinglab.operators.effects import AdditiveEffects, AdditiveEffectsModel, score, training_mean
 from ratinglab.plans import inputs
-from ratinglab.plans.records import record_score
+from ratinglab.plans.records import make_current, new_version, publish, record_scores
 from ratinglab.plans.sql_fragments import FOLDED_FEATURES_CTE, PENALTY_GRID_CTE, UTC_YEAR_EXPR
 from ratinglab.sources import tables
+from ratinglab.workspace import ensure_checkpoint_dir
 
 FIXED_PENALTY = 4.5
 
@@ -56,7 +50,7 @@ def model_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     train, test, _ = inputs.folds(spark, source_dir)
     mu = training_mean(train)
     scored = score(test.withColumn("prediction", mu.select("mu").scalar()))
-    record_score(spark, source_dir, "mean", FOLD_TEST, scored)
+    record_scores(spark, source_dir, [("mean", FOLD_TEST, None, *scored.first())])
     return scored.select(mu.select("mu").scalar().alias("mu"), "rmse", "n_scored", "n_total")
 
 
@@ -72,9 +66,16 @@ FROM r CROSS JOIN mu WHERE r.fold = 'test' GROUP BY mu.mu"""
 
 def _single_effect(spark: SparkSession, source_dir: str, key: str, method: str) -> DataFrame:
     train, test, _ = inputs.folds(spark, source_dir, attributes=key in (AGE, RELEASE, GENRE))
-    model = AdditiveEffects([key]).fit(train)
-    record_score(spark, source_dir, method, FOLD_TEST, score(model.transform(test)))
-    return model.table(key).select(key, F.col("bias").alias(BIAS_NAMES[key]), "n_train")
+    sums = scores.key_sums(scores.centred(train, test, [key]), key)
+    _record_curve(spark, source_dir, method, scores.single_effect_scores(sums, [0.0]), test, regularized=False)
+    return scores.biases(sums, key).withColumnRenamed("bias", BIAS_NAMES[key])
+
+
+def _record_curve(spark, source_dir: str, method: str, curve: list[scores.Score], test: DataFrame, regularized=True) -> None:
+    """Put the best score of a curve on the board."""
+    best = scores.best_of(curve)
+    penalty = best.penalty if regularized else None
+    record_scores(spark, source_dir, [(method, FOLD_TEST, penalty, best.rmse, best.n_scored, test.count())])
 
 
 def model_movie_effect(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def _independent(spark: SparkSession, source_dir: str, keys: list[str], method:
     train, test, _ = inputs.folds(spark, source_dir, attributes=GENRE in keys)
     model = AdditiveEffects(keys, mode="independent").fit(train)
     predicted = model.transform(test)
-    record_score(spark, source_dir, method, FOLD_TEST, score(predicted))
+    record_scores(spark, source_dir, [(method, FOLD_TEST, None, *score(predicted).first())])
     return predicted.select(*RATING_OUT, "prediction")
 
 
@@ -168,51 +169,72 @@ WHERE r.fold = 'test'"""
 )
 
 
-def _curve(spark: SparkSession, source_dir: str, keys: list[str]) -> DataFrame:
+CURVE_SCHEMA = "penalty DOUBLE, rmse DOUBLE, n_scored BIGINT, is_best BOOLEAN"
+
+
+def _curve(spark: SparkSession, source_dir: str, keys: list[str], method: str) -> DataFrame:
+    """Test RMSE of sequential effects per penalty; stored, with the best score on the board."""
     train, test, _ = inputs.folds(spark, source_dir, attributes=GENRE in keys)
-    return penalty_curve(train, test, keys)
+    curve = scores.penalty_curve(train, test, keys)
+    _record_curve(spark, source_dir, method, curve, test)
+    best = scores.best_of(curve)
+    rows = [(x.penalty, x.rmse, x.n_scored, x == best) for x in curve]
+    return publish(spark, source_dir, f"curves/{method}", spark.createDataFrame(rows, CURVE_SCHEMA).coalesce(1))
+
+
+def _best_penalty(curve: DataFrame) -> float:
+    return curve.where("is_best").first().penalty
 
 
 def tune_movie_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test RMSE of the regularized movie bias for each of 41 penalties."""
-    return _curve(spark, source_dir, [MOVIE])
+    return _curve(spark, source_dir, [MOVIE], "reg_movie")
 
 
 def tune_user_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test RMSE of the regularized user bias for each of 41 penalties."""
-    return _curve(spark, source_dir, [USER])
+    return _curve(spark, source_dir, [USER], "reg_user")
 
 
 def tune_genre_set_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test RMSE of the regularized genre-set bias for each of 41 penalties."""
-    return _curve(spark, source_dir, [GENRE])
-
-
-def _store_curve(spark: SparkSession, source_dir: str, name: str, curve: DataFrame, method: str) -> DataFrame:
-    """Write the curve, record its best row as the model's score, return the stored curve."""
-    path = inputs.output_dir(spark, source_dir, f"curves/{name}")
-    curve.coalesce(1).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    best = stored.where("is_best")
-    _, test, _ = inputs.folds(spark, source_dir)
-    n_total = test.agg(F.count(F.lit(1)).alias("n_total"))
-    record_score(spark, source_dir, method, FOLD_TEST, best.withColumn("n_total", n_total.scalar()), best_penalty(stored))
-    return stored
+    return _curve(spark, source_dir, [GENRE], "reg_genre_set")
 
 
 def tune_movie_user_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared penalty for sequential movie then user biases; refit and store at the best one."""
-    train, test, _ = inputs.folds(spark, source_dir)
-    curve = _store_curve(spark, source_dir, "movie_user", penalty_curve(train, test, [MOVIE, USER]), "reg_movie_user")
-    model = AdditiveEffects([MOVIE, USER], penalty=best_penalty(curve)).fit(train)
-    model.save(inputs.output_dir(spark, source_dir, "models/reg_movie_user"))
+    curve = _curve(spark, source_dir, [MOVIE, USER], "reg_movie_user")
+    train, _, _ = inputs.folds(spark, source_dir)
+    store_model(spark, source_dir, "reg_movie_user", AdditiveEffects([MOVIE, USER], penalty=_best_penalty(curve)).fit(train))
     return curve
 
 
 def tune_movie_user_genre_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared penalty for sequential movie, user and genre-set biases."""
-    curve = _curve(spark, source_dir, [MOVIE, USER, GENRE])
-    return _store_curve(spark, source_dir, "movie_user_genre_set", curve, "reg_movie_user_genre_set")
+    return _curve(spark, source_dir, [MOVIE, USER, GENRE], "reg_movie_user_genre_set")
+
+
+def store_model(spark: SparkSession, source_dir: str, name: str, model: AdditiveEffectsModel) -> AdditiveEffectsModel:
+    """Store a fitted model as the current version of ``name`` and return what was stored."""
+    folder = new_version(spark, source_dir, f"models/{name}")
+    model.save(folder)
+    make_current(spark, source_dir, f"models/{name}", folder)
+    return AdditiveEffectsModel.load(spark, folder, model.keys, model.penalty)
+
+
+def tuned_single_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The movie and the user bias tables, each at its own best penalty, stored as models."""
+    train, _, _ = inputs.folds(spark, source_dir)
+    tables = []
+    for effect, key, tune in (("movie", MOVIE, tune_movie_penalty), ("user", USER, tune_user_penalty)):
+        penalty = _best_penalty(tune(spark, source_dir))
+        model = store_model(spark, source_dir, f"reg_{effect}", AdditiveEffects([key], penalty=penalty).fit(train))
+        tables.append(
+            model.table(key).select(
+                F.lit(effect).alias("effect"), F.col(key).alias("id"), F.lit(penalty).alias("penalty"), "bias", "n_train"
+            )
+        )
+    return tables[0].unionByName(tables[1])
 
 
 def _sweep_sql(keys: list[str]) -> str:
@@ -255,6 +277,18 @@ TUNE_MOVIE_USER_PENALTY_SQL = _sweep_sql([MOVIE, USER])
 TUNE_MOVIE_USER_GENRE_PENALTY_SQL = _sweep_sql([MOVIE, USER, GENRE])
 
 
+def _tuned_effect_sql(effect: str, key: str) -> str:
+    return f"""
+SELECT '{effect}' AS effect, {key} AS id, penalty, sum(rating - mu.mu) / (count(*) + penalty) AS bias, count(*) AS n_train
+FROM r CROSS JOIN mu CROSS JOIN (SELECT penalty FROM ({_sweep_sql([key])}) WHERE is_best)
+WHERE fold = 'train' GROUP BY {key}, penalty"""
+
+
+TUNED_SINGLE_EFFECTS_SQL = (
+    "WITH " + FOLDED_FEATURES_CTE + _tuned_effect_sql("movie", MOVIE) + "\nUNION ALL" + _tuned_effect_sql("user", USER)
+)
+
+
 def fixed_penalty_model(spark: SparkSession, source_dir: str, penalty: float = FIXED_PENALTY):
     """Sequential movie, user and genre-set biases at a fixed penalty, fitted on train."""
     train, _, _ = inputs.folds(spark, source_dir, attributes=True)
@@ -263,16 +297,10 @@ def fixed_penalty_model(spark: SparkSession, source_dir: str, penalty: float = F
 
 def fit_fixed_penalty_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit and store the final bias tables at penalty 4.5; return them in one long table."""
-    path = inputs.output_dir(spark, source_dir, "models/fixed_penalty")
-    fixed_penalty_model(spark, source_dir).save(path)
+    model = store_model(spark, source_dir, "fixed_penalty", fixed_penalty_model(spark, source_dir))
     names = {MOVIE: "movie", USER: "user", GENRE: "genre_set"}
     parts = [
-        spark.read.parquet(f"{path}/{key}").select(
-            F.lit(name).alias("effect"),
-            F.col(key).cast("string").alias("key_value"),
-            "bias",
-            "n_train",
-        )
+        model.table(key).select(F.lit(name).alias("effect"), F.col(key).cast("string").alias("key_value"), "bias", "n_train")
         for key, name in names.items()
     ]
     out = parts[0]
@@ -318,6 +346,30 @@ WHERE r.fold = 'validation'"""
 )
 
 
+def residuals_by_release_and_rating_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the fixed-penalty model errs on validation: per release year and rating year."""
+    _, _, validation = inputs.folds(spark, source_dir, attributes=True)
+    predicted = fixed_penalty_model(spark, source_dir).transform(validation)
+    error = F.col("rating") - F.col("prediction")
+    return predicted.groupBy("year_released", utc_year("ts").alias("year_rated")).agg(
+        F.count("*").alias("n_total"),
+        F.count(error).alias("n_scored"),
+        F.avg(error).alias("mean_error"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+    )
+
+
+RESIDUALS_BY_RELEASE_AND_RATING_YEAR_SQL = (
+    PREDICT_VALIDATION_FIXED_PENALTY_SQL.replace(
+        "SELECT r.user_id, r.movie_id, r.rating, r.ts, mu.mu + bm.b + bu.b + bg.b AS prediction",
+        f"""SELECT year_released, year_rated, count(*) AS n_total, count(error) AS n_scored,
+       avg(error) AS mean_error, sqrt(avg(error * error)) AS rmse
+FROM (SELECT r.year_released, {UTC_YEAR_EXPR} AS year_rated, r.rating - (mu.mu + bm.b + bu.b + bg.b) AS error""",
+    )
+    + ")\nGROUP BY year_released, year_rated"
+)
+
+
 def yearly_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Error of the fixed-penalty model per year, each year predicted from all earlier ones."""
     rows = inputs.with_attributes(inputs.usable(spark, source_dir), tables.movies(spark, source_dir))
@@ -380,32 +432,37 @@ def leaderboard_of(spark: SparkSession, train: DataFrame, test: DataFrame) -> Da
     """All effect models scored on ``test``, one row each in fitting order.
 
     Both inputs carry ``user_id, movie_id, rating, year_diff, year_released,
-    tagset``. Seven bias tables are fitted once (five single keys, movie then
-    user, movie then user then genre set) and all 13 models, with all 41
-    penalties of the regularized ones, are scored in one pass over the test
-    rows. Only the 13 score rows reach the driver.
+    tagset``. The ratings are read three times: for sums per movie and age, from
+    which four effects follow, for sums per user, and for the models that combine
+    movie and user. Only scores reach the driver.
     """
-    specs = {}
-    for method, keys in LEADERBOARD_ORDER:
-        if method.startswith("reg_"):
-            specs[method] = ([tuple(keys[: i + 1]) for i in range(len(keys))], True)
-        else:
-            specs[method] = ([(k,) for k in keys], False)
-    scores = grid_scores(train, test, specs)
-    n_total = scores["_total"]
-    rows = []
-    for position, (method, _keys) in enumerate(LEADERBOARD_ORDER, start=1):
-        if method.startswith("reg_"):
-            penalty, rmse, n_scored = best_of(scores[method])
-        else:
-            _, rmse, n_scored = scores[method][0]
-            penalty = None
-        rows.append((position, method, penalty, rmse, n_scored, n_total))
-    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
+    keys = [MOVIE, USER, AGE, RELEASE, GENRE]
+    rows = scores.centred(train, test, keys)
+    ensure_checkpoint_dir(spark)
+    cells = scores.key_sums(rows, MOVIE, AGE, RELEASE, GENRE).checkpoint()
+    movie_sums = scores.add_up(cells, MOVIE)
+    sums = {key: scores.key_sums(rows, key) if key == USER else scores.add_up(cells, key) for key in keys}
+    single = {key: scores.single_effect_scores(table) for key, table in sums.items()}
+    joint = scores.joint_scores(rows, movie_sums, MOVIE, USER, GENRE)
+    n_total, squares = cells.agg(F.sum("m"), F.sum("q")).first()
+    curves = {
+        "mean": [scores.Score(0.0, (squares / n_total) ** 0.5 if n_total else None, n_total or 0)],
+        "movie_user": [joint.two_independent],
+        "movie_user_genre_set": [joint.three_independent],
+        "reg_movie_user": joint.two,
+        "reg_movie_user_genre_set": joint.three,
+    }
+    board = []
+    for position, (method, used) in enumerate(LEADERBOARD_ORDER, start=1):
+        curve = curves.get(method) or single[used[0]]
+        regularized = method.startswith("reg_")
+        best = scores.best_of(curve) if regularized else curve[0]
+        board.append((position, method, best.penalty if regularized else None, best.rmse, best.n_scored, n_total or 0))
+    return spark.createDataFrame(board, LEADERBOARD_SCHEMA)
 
 
 def effects_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the effect-model leaderboard as a table and return it."""
-    path = inputs.output_dir(spark, source_dir, "leaderboard")
-    leaderboard(spark, source_dir).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    board = publish(spark, source_dir, "leaderboard", leaderboard(spark, source_dir).coalesce(1))
+    record_scores(spark, source_dir, [(r.method, FOLD_TEST, r.penalty, r.rmse, r.n_scored, r.n_total) for r in board.collect()])
+    return board

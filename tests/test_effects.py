@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.operators.backtest import yearly_backtest
-from ratinglab.operators.effects import AdditiveEffects, penalty_curve, score
-from ratinglab.plans import inputs
+from ratinglab.operators.effect_scores import best_of, penalty_curve
+from ratinglab.operators.effects import AdditiveEffects, score
+from ratinglab.plans import inputs, models
 
 # Train mean is 3; movie 9 has no train row.
 TRAIN = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 3, 2.0), (3, 2, 1.0)]
@@ -60,10 +61,9 @@ def test_regularized_sequential_at_one(small):
     train, test = small
     p = _predictions(AdditiveEffects(["movie_id", "user_id"], penalty=1.0).fit(train), test)
     assert p[(1, 3)] == pytest.approx(55 / 18) and p[(3, 1)] == pytest.approx(10 / 3)
-    curve = {r["penalty"]: r for r in penalty_curve(train, test, ["movie_id", "user_id"], [0.0, 1.0]).collect()}
-    assert curve[0.0]["rmse"] == pytest.approx(0.395285, abs=1e-6)
-    assert curve[1.0]["rmse"] == pytest.approx(0.473039, abs=1e-6)
-    assert curve[0.0]["is_best"] and not curve[1.0]["is_best"]
+    curve = penalty_curve(train, test, ["movie_id", "user_id"], [0.0, 1.0])
+    assert [x.rmse for x in curve] == pytest.approx([0.395285, 0.473039], abs=1e-6)
+    assert best_of(curve).penalty == 0.0
 
 
 def test_mean_model(small):
@@ -77,11 +77,10 @@ def test_mean_model(small):
 def test_sweep_equals_separate_fits(spark, sf_small, keys):
     train, test, _ = inputs.folds(spark, sf_small, attributes=True)
     grid = [0.0, 2.5, 7.25]
-    curve = {r["penalty"]: r for r in penalty_curve(train, test, keys, grid).collect()}
-    for lam in grid:
-        s = score(AdditiveEffects(keys, penalty=lam).fit(train).transform(test)).first()
-        assert curve[lam]["rmse"] == pytest.approx(s["rmse"], rel=1e-10)
-        assert curve[lam]["n_scored"] == s["n_scored"]
+    for found in penalty_curve(train, test, keys, grid):
+        s = score(AdditiveEffects(keys, penalty=found.penalty).fit(train).transform(test)).first()
+        assert found.rmse == pytest.approx(s["rmse"], rel=1e-10)
+        assert found.n_scored == s["n_scored"]
 
 
 def test_single_bias_shrinks_as_penalty_grows(spark, sf_small):
@@ -100,3 +99,12 @@ def test_later_ratings_change_no_earlier_year(spark):
     assert sorted(after) == [2000, 2001, 2002, 2003]
     assert all(after[year] == pytest.approx(result) for year, result in before.items())
     assert before[2000] == (0, sum(r[4] == 2000 for r in rows), 0, None, None) and before[2002][2] > 0
+
+
+def test_leaderboard_equals_separate_fits(spark, sf_small):
+    train, test, _ = inputs.folds(spark, sf_small, attributes=True)
+    keys = dict(models.LEADERBOARD_ORDER)
+    for row in models.leaderboard_of(spark, train, test).collect():
+        mode = "independent" if row.penalty is None else "sequential"
+        fitted = AdditiveEffects(keys[row.method], penalty=row.penalty or 0.0, mode=mode).fit(train)
+        assert tuple(score(fitted.transform(test)).first()) == (pytest.approx(row.rmse, rel=1e-10), row.n_scored, row.n_total)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ratinglab.functions import clean_tags, fixed_fold, is_on_scale, release_year, tagset_of, utc_year
-from ratinglab.operators.effects import mark_best
+from ratinglab.operators.effect_scores import Score, best_of
 from ratinglab.operators.quantiles import exact_quantiles
 from ratinglab.operators.splits import quota, stratified_draw, stratum_of
 from ratinglab.sources import deliveries
@@ -98,10 +98,9 @@ def test_exact_quantiles_narrow_large_ranges(spark):
     assert got == pytest.approx(list(expected))
 
 
-def test_best_penalty_skips_null_scores_and_prefers_the_smaller_tie(spark):
-    curve = spark.createDataFrame([(2.0, 1.0, 5), (1.0, 1.0, 5), (0.0, None, 0)], "penalty DOUBLE, rmse DOUBLE, n_scored BIGINT")
-    best = mark_best(curve).where("is_best").collect()
-    assert len(best) == 1 and best[0]["penalty"] == 1.0
+def test_best_penalty_skips_null_scores_and_prefers_the_smaller_tie():
+    assert best_of([Score(2.0, 1.0, 5), Score(1.0, 1.0 + 1e-12, 5), Score(0.0, None, 0)]).penalty == 1.0
+    assert best_of([Score(1.0, None, 0), Score(0.0, None, 0)]).penalty == 0.0
 
 
 # Made-up delivery lines for the parser tests.
