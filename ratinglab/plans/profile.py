@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions import is_on_scale, release_year, utc_year
-from ratinglab.operators.quantiles import exact_quantiles
+from ratinglab.operators.quantiles import column_summaries
 from ratinglab.plans.sql_fragments import MOVIE_ATTRIBUTES_CTE, UTC_YEAR_EXPR
 from ratinglab.sources import tables
 from ratinglab.sources.tables import RATING_COLUMNS
@@ -47,36 +47,11 @@ RATINGS_PROFILE_SQL = " UNION ALL ".join(
 
 
 def rating_column_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extremes, interpolated quartiles, mean and nulls of each numeric rating column.
-
-    Means, extremes and nulls come from one aggregate; the quartiles from
-    ``exact_quantiles``, which narrows onto the needed order statistics
-    instead of holding every distinct timestamp or id in one task.
-    """
-    ratings = tables.ratings(spark, source_dir)
-    columns = list(RATING_COLUMNS)
-    quartiles = exact_quantiles(ratings, columns, [0.25, 0.5, 0.75])
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.min(F.col(c)).cast("double").alias(f"{c}__min"),
-            F.avg(F.col(c)).alias(f"{c}__mean"),
-            F.max(F.col(c)).cast("double").alias(f"{c}__max"),
-            F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__null"),
-        ]
-    row = ratings.agg(*aggs)
-
-    def q(c: str, i: int) -> str:
-        v = quartiles[c][i]
-        return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({float(v)!r} AS DOUBLE)"
-
-    parts = ", ".join(
-        f"'{c}', `{c}__min`, {q(c, 0)}, {q(c, 1)}, `{c}__mean`, {q(c, 2)}, `{c}__max`, `{c}__null`"
-        for c in columns
-    )
-    return row.selectExpr(
-        f"stack({len(columns)}, {parts}) AS (column_name, min_value, q1, median, mean_value, q3, max_value, n_null)"
-    )
+    """Extremes, interpolated quartiles, mean and nulls of each numeric rating column, from two passes."""
+    found = column_summaries(tables.ratings(spark, source_dir), RATING_COLUMNS, [0.25, 0.5, 0.75])
+    rows = [(c, x.low, *x.quantiles[:2], x.mean, x.quantiles[2], x.high, x.nulls) for c, x in found.items()]
+    numbers = ", ".join(f"{c} DOUBLE" for c in ("min_value", "q1", "median", "mean_value", "q3", "max_value"))
+    return spark.createDataFrame(rows, f"column_name STRING, {numbers}, n_null BIGINT")
 
 
 RATING_COLUMN_SUMMARY_SQL = " UNION ALL ".join(

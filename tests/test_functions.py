@@ -88,10 +88,20 @@ def test_exact_quantiles_interpolate(spark):
     assert q == pytest.approx([1.75, 2.5, 4.75])
 
 
+def test_exact_quantiles_of_repeated_values(spark):
+    import numpy as np
+
+    values = [1.5] * 3000 + [2.0] * 4000 + [2.5] * 10 + [9.0] * 2000 + list(range(10, 600))
+    df = spark.createDataFrame([(float(v), None) for v in values], "x DOUBLE, y BIGINT").repartition(7)
+    probs = [0.0, 0.31, 0.3125, 0.73, 0.9, 1.0]
+    got = exact_quantiles(df, ["x", "y"], probs, accuracy=50)
+    assert got == {"x": pytest.approx(list(np.quantile(values, probs))), "y": [None] * 6}
+
+
 def test_exact_quantiles_narrow_large_ranges(spark):
     values = [(i * 7919 % 100003,) for i in range(20000)]
     df = spark.createDataFrame(values, "x BIGINT")
-    got = exact_quantiles(df, ["x"], [0.0, 0.1, 0.5, 0.99, 1.0], bins=16, collect_limit=500)["x"]
+    got = exact_quantiles(df, ["x"], [0.0, 0.1, 0.5, 0.99, 1.0], accuracy=100)["x"]
     import numpy as np
 
     expected = np.quantile(np.array([v for (v,) in values], dtype=float), [0.0, 0.1, 0.5, 0.99, 1.0])
