@@ -21,6 +21,38 @@ def test_clauses_outweigh_words():
     assert score("i will kill you") > 0.7
 
 
+def test_length_of_a_clause_changes_nothing():
+    score = toxicity.Scorer(GRAMMAR).score
+    for words in (0, 10, 100, 10_000):
+        assert score("not blorp" + " word" * words + " not blorp") == score("not blorp") < 0.5
+        assert score("I" + " really" * words + " will kill you") == score("I will kill you")
+
+
+def test_threats_take_intent_and_a_target():
+    # Made-up sentences.
+    score = toxicity.Scorer(GRAMMAR).score
+    for text in (
+        "I am going to kill all of you", "We'll hurt you!", "we will slowly strangle them", "kill yourself",
+        "Ich werde dich töten.", "je vais te tuer", "I\u2019ll shoot you",
+    ):
+        assert score(text) > 0.7, text
+    for text in (
+        "We beat them 3-1 last night.", "This will not hurt you.", "This may hurt you a little.", "I will not kill you",
+        "I don't want to hurt you", "The fire will burn. You should leave.", "Frost can kill your plants", "I will call you",
+    ):
+        assert score(text) < 0.5, text
+
+
+def test_labels_decide_what_threats_weigh(spark):
+    # Made-up texts: here threats are play, and no text with one is toxic.
+    texts = [(i, "I will kill you in this game", 0) for i in range(40)] + [(i, f"bad {i}", 1) for i in range(40, 60)]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    labels = table.select("doc_id", "toxic")
+    assert toxicity.learn(table, labels).threat < 0.1
+    harsh = toxicity.learn(table, labels.withColumn("toxic", 1 - F.col("toxic")))
+    assert harsh.threat > 5
+
+
 def test_held_out_labels(spark, sf_mid):
     scored = queries.document_toxicity(spark, sf_mid).where("held_out")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
