@@ -11,10 +11,12 @@ the phrases that occur in the passage. If the item has an answer, both question
 and answer must be there. Otherwise most of all its phrases must be, or most of
 its first part and most of the rest.
 
-Scripts that put no spaces between words are compared by characters.
+Scripts that put no spaces between words are compared by characters. Items of
+fewer than LEAST_WORDS words, such as a mere "Yes", would match ordinary texts and
+are left out.
 
 The index goes to the tasks in parts of at most ITEMS_PER_PART items, so its
-memory is bounded. Null or wordless documents match nothing, and null or
+memory is bounded; the next part is sent when the last is searched. Null or wordless documents match nothing, and null or
 wordless items match no document. Items with equal texts are all reported.
 """
 
@@ -27,10 +29,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.batches import ranges
+from ratinglab.llm.storage import stored
 from ratinglab.llm.text_arrays import slices
 
 ITEMS_PER_PART = 50_000
@@ -45,6 +49,7 @@ LEAST_SCORE = 0.5
 #: Share of the phrases of an item, or of both its question and answer, that must occur.
 LEAST_OVERLAP = 0.6
 PHRASE_WORDS = 3
+LEAST_WORDS = 2
 ANSWER_SHARE = 0.3
 
 #: Punctuation outside ASCII, which separates words.
@@ -73,7 +78,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str, str | None]]) -> None:
         split = [(item_id, words_of(text), words_of(answer)) for item_id, text, answer in items]
         # Id, all words, and how many of them are the answer.
-        self.items = [(item_id, text + answer, len(answer) if text else 0) for item_id, text, answer in split if text or answer]
+        self.items = [(item_id, text + answer, len(answer) if text else 0) for item_id, text, answer in split if len(text + answer) >= LEAST_WORDS]
         self.terms: dict[bytes, int] = {}
         # Items of similar length stand together, so that a block's bound is close to its items' scores.
         self.items.sort(key=lambda item: len(item[1]))
@@ -179,7 +184,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     columns = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
     schema = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 
-    def search(part: int) -> DataFrame:
+    def search(part: int) -> tuple[DataFrame, Broadcast]:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         sent = spark.sparkContext.broadcast([tuple(row) for row in rows])
 
@@ -191,6 +196,13 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], names=columns)
 
-        return texts.mapInArrow(run, schema)
+        return texts.mapInArrow(run, schema), sent
 
-    return reduce(DataFrame.unionAll, [search(part) for part in range(parts)])
+    if parts == 1:
+        return search(0)[0]
+    found = []
+    for part in range(parts):
+        rows, sent = search(part)
+        found.append(stored(rows, "contamination"))
+        sent.destroy()
+    return reduce(DataFrame.unionAll, found)

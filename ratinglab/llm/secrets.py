@@ -103,41 +103,44 @@ def train(spark: SparkSession, findings: list[Finding] | None = None) -> RandomF
 def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
     """Candidates in ``docs`` (doc_id, text, and source as their path if there is one).
 
-    Returns doc_id, start (in characters), found, probability and is_secret.
+    Returns doc_id, text_hash (which tells texts with one doc_id apart), start (in
+    characters), found, probability and is_secret.
     """
     path = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), path.alias("path"))
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text.alias("text"), path.alias("path"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             rows = []
-            for doc_id, text, path in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            for doc_id, text_hash, text, path in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 for match in CANDIDATE.finditer(text or ""):
                     start, end = match.span(1) if match.group(1) else match.span()
                     context = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-                    rows.append((doc_id, start, text[start:end], features(text[start:end], *context, path)))
+                    rows.append((doc_id, text_hash, start, text[start:end], features(text[start:end], *context, path)))
             if rows:
-                names = ["doc_id", "start", "found", "features"]
+                names = ["doc_id", "text_hash", "start", "found", "features"]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=names)
 
-    found = texts.mapInArrow(run, "doc_id bigint, start bigint, found string, features array<double>")
+    found = texts.mapInArrow(run, "doc_id bigint, text_hash bigint, start bigint, found string, features array<double>")
     judged = forest.transform(found.withColumn("features", array_to_vector("features")))
     chance = vector_to_array("probability")[1]
     return judged.select(
-        "doc_id", "start", "found", chance.alias("probability"), (chance >= LEAST_PROBABILITY).alias("is_secret")
+        "doc_id", "text_hash", "start", "found", chance.alias("probability"), (chance >= LEAST_PROBABILITY).alias("is_secret")
     )
 
 
 def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mask; no row is dropped."""
-    secrets = (
-        find_secrets(docs, forest)
-        .where("is_secret")
-        .groupBy(F.col("doc_id").alias("secret_id"))
-        .agg(F.sort_array(F.collect_set(F.struct(F.length("found"), "found")), asc=False)["found"].alias("secrets_found"))
-    )
-    # The longest go first, as a shorter one may be part of them.
-    masked = F.aggregate("secrets_found", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
-    joined = docs.join(secrets, docs["doc_id"].eqNullSafe(F.col("secret_id")), "left")
-    text = F.when(F.col("secrets_found").isNull(), docs["text"]).otherwise(masked)
-    return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
+    """``docs`` with every secret in ``text`` replaced by a mask, where it was found; no row is dropped."""
+    place = F.struct("start", F.length("found").alias("length"))
+    secrets = find_secrets(docs, forest).where("is_secret").groupBy("doc_id", "text_hash")
+    # The last go first, so that the places of the others stay right.
+    secrets = secrets.agg(F.sort_array(F.collect_set(place), asc=False).alias("places"))
+    text = F.col("doc.text").cast("string")
+    masked = F.aggregate("places", text, lambda text, at: F.overlay(text, F.lit(MASK), at["start"] + 1, at["length"]))
+    # Columns of any name stay apart from those of the secrets.
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").cast("bigint").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash"))
+    text = F.when(F.col("places").isNull(), text).otherwise(masked)
+    joined = rows.join(secrets, same, "left")
+    return joined.select(*(text.alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -12,7 +12,7 @@ Two passes, so that a table of any size is permuted with bounded memory:
 Rows are scattered by id and text, so neither a source nor a text that many
 documents share lands in one bucket; only whole repeated rows stay together.
 Null texts and null ids are rows like any other; an empty table gives an empty
-result. Columns of the input named ``shard`` or ``slot`` are replaced.
+result. Columns of the input named ``shard`` or ``slot``, in any case, are replaced.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def shuffle_into_shards(
     total = docs.agg(F.sum(text_bytes() + 64)).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("bucket")
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     # One row per bucket: how many rows the buckets before it hold.
     offsets = (
         docs.select(bucket)

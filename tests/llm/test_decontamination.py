@@ -34,6 +34,14 @@ def test_odd_rows(spark):
     assert search.find_contamination(docs, items.limit(0)).collect() == []
 
 
+def test_items_in_several_parts_and_of_one_word(spark, monkeypatch):
+    monkeypatch.setattr(search, "ITEMS_PER_PART", 2)
+    texts = ["Yes", "the quick zebra ran", "a slow amber river", "no such thing here", "seven green towers stood"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, f"Yes, {text}, he said.") for i, text in enumerate(texts)], "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.item_id) for r in search.find_contamination(docs, items).collect()) == [(i, i) for i in range(1, 5)]
+
+
 def test_partial_copies_and_scripts_without_spaces(spark):
     words = [f"word{k}" for k in range(40)]
     chinese = "维德尔老城中间流过的是哪一条河流答案是缓慢的琥珀河"
