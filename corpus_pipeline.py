@@ -30,7 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group whose shingles overlap."""
     first = jaccard_join.similar_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first.distinct(), docs["doc_id"].eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(
+    first = first.distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi").dropDuplicates(
         ["doc_id", "text"]
     )
 
