@@ -200,16 +200,19 @@ def approx_user_activity_quantiles(spark: SparkSession, source_dir: str, accurac
     )
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+#: Sketches of 2**14 registers are off by about 0.8 percent.
+SKETCH_REGISTERS_LOG2 = 14
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct raters per movie, with the exact row count.
 
-    Each task keeps one fixed-size sketch per movie it sees, so the hot movie
-    costs a sketch, not its raters; the final merge is one sketch per movie.
+    Each task keeps one sketch per movie it sees, so the hot movie costs a sketch,
+    not its raters. A sketch of few raters lists them, and takes only their room.
     """
-    ratings = tables.ratings(spark, source_dir)
-    return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users_est"),
-        F.count(F.lit(1)).alias("n_ratings"),
+    raters = F.hll_sketch_agg("user_id", F.lit(SKETCH_REGISTERS_LOG2))
+    return tables.ratings(spark, source_dir).groupBy("movie_id").agg(
+        F.hll_sketch_estimate(raters).alias("n_users_est"), F.count("*").alias("n_ratings")
     )
 
 
