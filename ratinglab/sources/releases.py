@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab.functions.joins import frequent_keys, join_dealt
 from ratinglab.sources.text_files import read_lines
 
 
@@ -40,6 +41,6 @@ def load_rating_release(spark: SparkSession, ratings_path: str, movies_path: str
     """
     ratings = parse_release_ratings(read_lines(spark, ratings_path))
     movies = parse_release_movies(read_lines(spark, movies_path))
-    return ratings.join(movies, "movie_id", "left").select(
+    return join_dealt(ratings, movies, "movie_id", frequent_keys(ratings, "movie_id")).select(
         "source_file", "line_no", "user_id", "movie_id", "rating", "ts", "title", "genres"
     )
