@@ -21,6 +21,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab.functions.joins import by_key, join_dealt, largest_keys
+from ratinglab.workspace import ensure_checkpoint_dir
+
 # Keys that can be null (title without a year, movie missing from the
 # catalogue); they are matched with null equal to null.
 NULLABLE_KEYS = frozenset({"year_diff", "year_released", "tagset"})
@@ -37,7 +40,7 @@ def with_mean(df: DataFrame, mu: DataFrame) -> DataFrame:
 
 
 def attach(df: DataFrame, table: DataFrame, key: str, value: str, value_as: str) -> DataFrame:
-    """Left-join one column of a per-key table onto ``df``.
+    """Left-join one column of a per-key table with ``n_train`` onto ``df``.
 
     Nullable keys are matched with ``<=>``, which Spark still executes as an
     equi-join (hash of the coalesced key plus a null flag).
@@ -45,7 +48,9 @@ def attach(df: DataFrame, table: DataFrame, key: str, value: str, value_as: str)
     right = table.select(F.col(key).alias("_key"), F.col(value).alias(value_as))
     if key in NULLABLE_KEYS:
         return df.join(right, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
-    return df.join(right.withColumnRenamed("_key", key), key, "left")
+    if key != "movie_id":
+        return df.join(right.withColumnRenamed("_key", key), key, "left")
+    return join_dealt(df, right.withColumnRenamed("_key", key), key, largest_keys(table, key, "n_train"))
 
 
 def _fit_table(rows: DataFrame, key: str, residual, penalty: float) -> DataFrame:
@@ -111,16 +116,20 @@ class AdditiveEffects:
     def fit(self, train: DataFrame) -> AdditiveEffectsModel:
         if self.mode not in ("independent", "sequential"):
             raise ValueError(f"unknown mode {self.mode!r}")
-        mu = self.mu if self.mu is not None else training_mean(train)
+        ensure_checkpoint_dir(train.sparkSession)
+        mu = (self.mu if self.mu is not None else training_mean(train)).checkpoint()
         rows = with_mean(train, mu)
         tables = []
         residual = F.col("rating") - F.col("mu")
         for i, key in enumerate(self.keys):
-            table = _fit_table(rows, key, residual, self.penalty)
+            # Later effects and predictions read this table again, so it is fitted once.
+            table = _fit_table(rows, key, residual, self.penalty).checkpoint()
             tables.append(table)
             if self.mode == "sequential" and i + 1 < len(self.keys):
                 name = f"_b{i}"
                 rows = attach(rows, table, key, "bias", name)
+                if self.keys[i + 1] not in NULLABLE_KEYS:
+                    rows = by_key(rows, self.keys[i + 1], table.agg(F.sum("n_train")).first()[0] or 0)
                 residual = residual - F.col(name)
         return AdditiveEffectsModel(list(self.keys), mu, tables, self.penalty, self.mode)
 
