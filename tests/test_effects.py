@@ -108,3 +108,10 @@ def test_leaderboard_equals_separate_fits(spark, sf_small):
         mode = "independent" if row.penalty is None else "sequential"
         fitted = AdditiveEffects(keys[row.method], penalty=row.penalty or 0.0, mode=mode).fit(train)
         assert tuple(score(fitted.transform(test)).first()) == (pytest.approx(row.rmse, rel=1e-10), row.n_scored, row.n_total)
+
+
+def test_each_effect_is_fitted_once(small):
+    model = AdditiveEffects(["movie_id", "user_id"], penalty=4.5).fit(small[0])
+    for table in model.tables:
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan and "Join" not in plan
