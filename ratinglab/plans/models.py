@@ -16,6 +16,7 @@ from ratinglab.functions import FOLD_TEST, FOLD_VALIDATION, utc_year
 from ratinglab.operators import backtest
 from ratinglab.operators import effect_scores as scores
 from ratinglab.operators.effects import AdditiveEffects, AdditiveEffectsModel, score, training_mean
+from ratinglab.operators.features import movie_attributes
 from ratinglab.plans import inputs
 from ratinglab.plans.records import make_current, new_version, publish, record_scores
 from ratinglab.plans.sql_fragments import FOLDED_FEATURES_CTE, PENALTY_GRID_CTE, UTC_YEAR_EXPR
@@ -372,9 +373,9 @@ FROM (SELECT r.year_released, {UTC_YEAR_EXPR} AS year_rated, r.rating - (mu.mu +
 
 def yearly_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Error of the fixed-penalty model per year, each year predicted from all earlier ones."""
-    rows = inputs.with_attributes(inputs.usable(spark, source_dir), tables.movies(spark, source_dir))
-    rows = rows.select("user_id", "movie_id", "tagset", "rating", utc_year("ts").alias("year"))
-    return backtest.yearly_backtest(rows, FIXED_PENALTY)
+    rows = inputs.usable(spark, source_dir).select("user_id", "movie_id", "rating", utc_year("ts").alias("year"))
+    tagsets = movie_attributes(tables.movies(spark, source_dir)).select("movie_id", "tagset")
+    return backtest.yearly_backtest(rows, FIXED_PENALTY, tagsets)
 
 
 YEARLY_BACKTEST_SQL = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglab.operators import backtest
 from ratinglab.operators.backtest import yearly_backtest
 from ratinglab.operators.effect_scores import best_of, penalty_curve
 from ratinglab.operators.effects import AdditiveEffects, score
@@ -101,6 +102,16 @@ def test_later_ratings_change_no_earlier_year(spark):
     assert before[2000] == (0, sum(r[4] == 2000 for r in rows), 0, None, None) and before[2002][2] > 0
 
 
+def test_backtest_sends_each_rating_once_to_its_user(spark, monkeypatch):
+    sent, add_up = [], backtest._user_sums
+    monkeypatch.setattr(backtest, "_user_sums", lambda rows, *more: sent.extend(rows.collect()) or add_up(rows, *more))
+    # The movie was first rated in 2000, so it has a bias in each of the four years after it.
+    rows = [(u, 1, "g", 3.0 + u % 2, 2000 + u) for u in range(5)]
+    table = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, tagset STRING, rating DOUBLE, year INT")
+    assert yearly_backtest(table, 4.5).count() == 5
+    assert sorted((r.user_id, len(r.biases)) for r in sent) == [(0, 4), (1, 4), (2, 3), (3, 2), (4, 1)]
+
+
 def test_leaderboard_equals_separate_fits(spark, sf_small):
     train, test, _ = inputs.folds(spark, sf_small, attributes=True)
     keys = dict(models.LEADERBOARD_ORDER)
