@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.functions import FOLD_TEST, FOLD_TRAIN, FOLD_VALIDATION, fixed_fold, utc_year
+from ratinglab.functions.joins import frequent_keys, join_dealt
 from ratinglab.operators.features import movie_attributes
 from ratinglab.sources import tables
 from ratinglab.workspace import warehouse
@@ -25,9 +26,12 @@ def usable(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def with_attributes(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings plus release year, movie age at rating and genre-set key."""
+    """Ratings plus release year, movie age at rating and genre-set key.
+
+    Ratings of the most rated movies are dealt to many tasks.
+    """
     attrs = movie_attributes(movies).select("movie_id", "year_released", "tagset")
-    return rows.join(attrs, "movie_id", "left").withColumn(
+    return join_dealt(rows, attrs, "movie_id", frequent_keys(rows, "movie_id")).withColumn(
         "year_diff", (utc_year("ts") - F.col("year_released")).cast("int")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ratinglab.functions import joins
+from ratinglab.plans import inputs
 from ratinglab.sources import releases
 
 
@@ -28,6 +29,19 @@ def test_rows_of_a_frequent_key_are_dealt_to_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_attributes_of_one_movie_are_joined_in_many_tasks(spark):
+    movies = spark.range(9).select(F.col("id").alias("movie_id"), F.lit("A title (1990)").alias("title"), F.lit("Drama").alias("genres"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = inputs.with_attributes(_ratings(spark), movies)
+        assert joined.where("movie_id = 7").select(F.spark_partition_id()).distinct().count() > 1
+        assert joined.count() == 2000 and joined.where("movie_id = 7 AND year_released = 1990").count() >= 1000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_release_rows_of_one_movie_are_dealt_to_many_tasks(spark, tmp_path):
     _ratings(spark).select(F.concat_ws("::", "user_id", "movie_id", "rating", "ts")).write.text(f"{tmp_path}/ratings")
     spark.range(9).select(F.concat_ws("::", "id", F.lit("A title"), F.lit("Drama"))).write.text(f"{tmp_path}/movies")
