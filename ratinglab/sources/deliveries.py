@@ -52,44 +52,41 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     and ``reason``: null for a valid line, else the first failed rule
     (empty, field_count, bad_number, off_scale).
     """
-    text = strip_one_cr("line")
-    fields = F.transform(F.split(text, "::", -1), lambda f: F.regexp_replace(f, _WS, ""))
-    n = F.size(fields)
+    fields = F.transform(F.split(strip_one_cr("line"), "::", -1), lambda f: F.regexp_replace(f, _WS, ""))
+    # Each function below gets values, so nothing is computed anew wherever it is used. As parsing is a
+    # generator of one row, a filter on its columns doesn't repeat it either.
+    parsed = F.transform(F.transform(F.array(fields), _typed), _checked)
+    rows = lines.select("*", F.inline_outer(parsed))
+    values = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in ("user_id", "movie_id", "rating", "ts"))
+    return rows.select(*lines.columns, *values, "reason")
+
+
+def _typed(fields: Column) -> Column:
+    """The fields with their values as numbers, null where they are none."""
+    user, movie, rating, ts = (F.get(fields, i) for i in range(4))
+    return F.struct(
+        fields.alias("fields"),
+        user.try_cast("bigint").alias("user_id"),
+        movie.try_cast("bigint").alias("movie_id"),
+        rating.try_cast("double").alias("rating"),
+        ts.try_cast("bigint").alias("ts"),
+    )
 
-    def field(i: int) -> Column:
-        return F.get(fields, i)
 
+def _checked(line: Column) -> Column:
+    """The values of a line and the first rule that it breaks."""
+    fields, n = line["fields"], F.size(line["fields"])
     digits = r"^[0-9]+$"
-    user, movie, rating, ts = field(0), field(1), field(2), field(3)
-    user_v = user.try_cast("bigint")
-    movie_v = movie.try_cast("bigint")
-    ts_v = ts.try_cast("bigint")
-    rating_v = rating.try_cast("double")
-    numbers_ok = (
-        user.rlike(digits)
-        & user_v.isNotNull()
-        & movie.rlike(digits)
-        & movie_v.isNotNull()
-        & ts.rlike(digits)
-        & ts_v.isNotNull()
-        & rating.rlike(r"^[0-9]+(\.[0-9]+)?$")
-        & rating_v.isNotNull()
-    )
+    numbers_ok = F.lit(True)
+    for i, (name, form) in enumerate((("user_id", digits), ("movie_id", digits), ("rating", r"^[0-9]+(\.[0-9]+)?$"), ("ts", digits))):
+        numbers_ok &= line[name].isNotNull() & F.get(fields, F.lit(i)).rlike(form)
     reason = (
-        F.when(F.regexp_replace(text, _WS, "") == "", F.lit(REASON_EMPTY))
+        F.when((n == 1) & (F.get(fields, F.lit(0)) == ""), F.lit(REASON_EMPTY))
         .when(n != 4, F.lit(REASON_FIELD_COUNT))
         .when(~numbers_ok, F.lit(REASON_BAD_NUMBER))
-        .when(~is_on_scale(rating_v), F.lit(REASON_OFF_SCALE))
-    )
-    valid = reason.isNull()
-    return lines.select(
-        "*",
-        F.when(valid, user_v).alias("user_id"),
-        F.when(valid, movie_v).alias("movie_id"),
-        F.when(valid, rating_v).alias("rating"),
-        F.when(valid, ts_v).alias("ts"),
-        reason.alias("reason"),
+        .when(~is_on_scale(line["rating"]), F.lit(REASON_OFF_SCALE))
     )
+    return F.struct(*(line[name].alias(name) for name in ("user_id", "movie_id", "rating", "ts")), reason.alias("reason"))
 
 
 def valid_ratings(parsed: DataFrame) -> DataFrame:

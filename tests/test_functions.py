@@ -144,6 +144,13 @@ def test_rating_line_reasons(spark):
     assert got[12]["rating"] == 4.5
 
 
+def test_a_line_is_parsed_once_also_below_a_filter(spark):
+    lines = spark.createDataFrame([("f", 1, "1::10::4::100")], "source_file STRING, line_no BIGINT, line STRING")
+    parsed = deliveries.parse_rating_lines(lines)
+    for rows in (parsed, parsed.where("reason IS NULL").select("movie_id", "rating")):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_movie_lines_split_into_exactly_three_fields(spark):
     rows = [("m", 1, dt.datetime(2008, 1, 1), "1::a::b::c"), ("m", 2, dt.datetime(2008, 1, 1), "1::a"),
             ("m", 3, dt.datetime(2008, 1, 1), "x12::a::b"), ("m", 4, dt.datetime(2008, 1, 1), " 7 ::t (1999) ::G\r"),
