@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from ratinglab.functions import clean_tags, fixed_fold, is_on_scale, release_year, tagset_of, utc_year
+from ratinglab.operators import quantiles
 from ratinglab.operators.effect_scores import Score, best_of
 from ratinglab.operators.quantiles import exact_quantiles
 from ratinglab.operators.splits import quota, stratified_draw, stratum_of
@@ -108,6 +109,15 @@ def test_exact_quantiles_narrow_large_ranges(spark):
     assert got == pytest.approx(list(expected))
 
 
+def test_extremes_need_no_search(spark, monkeypatch):
+    searched = []
+    search = quantiles._order_statistics
+    monkeypatch.setattr(quantiles, "_order_statistics", lambda df, windows: searched.extend(windows) or search(df, windows))
+    df = spark.createDataFrame([(float(i),) for i in range(1, 12)], "x DOUBLE")
+    assert exact_quantiles(df, ["x"], [0.0, 0.5, 1.0]) == {"x": [1.0, 6.0, 11.0]}
+    assert [low == high for _, low, high, _ in searched] == [True, False, True]
+
+
 def test_best_penalty_skips_null_scores_and_prefers_the_smaller_tie():
     assert best_of([Score(2.0, 1.0, 5), Score(1.0, 1.0 + 1e-12, 5), Score(0.0, None, 0)]).penalty == 1.0
     assert best_of([Score(1.0, None, 0), Score(0.0, None, 0)]).penalty == 0.0
