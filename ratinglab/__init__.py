@@ -3,7 +3,7 @@
 The package turns a log of ``(user_id, movie_id, rating, ts)`` events and a
 movie catalogue into cleaned features, descriptive reports, reproducible
 train/test/validation folds, additive-effect models with tuned shrinkage and
-an ALS matrix factorization, all as DataFrame and MLlib operations.
+an ALS matrix factorization, all as DataFrame and RDD operations.
 
 Layout:
 
